@@ -9,7 +9,7 @@ vectorized Python helpers, and only for the rows that need them.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ioclake.functions.pyhelpers import idna_domain_udf, ipv6_canonical_udf, unicode_lower_udf
@@ -122,6 +122,40 @@ def canonical_email(v: Column | str) -> Column:
     return F.when(s.contains("@"), out)
 
 
+def _dispatch(t: Column, s: Column) -> Column:
+    """Canonical form of an already stripped value ``s`` of type ``t`` (NULL when invalid)."""
+    return (
+        F.when(t == "ipv4", canonical_ipv4(s))
+        .when(t == "ipv6", canonical_ipv6(F.when(t == "ipv6", s)))
+        .when(t == "domain", canonical_domain(s, strip=False))
+        .when(t == "url", canonical_url(s))
+        .when(t.isin("md5", "sha1", "sha256"), canonical_hash(t, s))
+        .when(t == "email", canonical_email(s))
+        .when(t.isin(*LOWERED_TYPES), _ascii_lower(s))
+    )
+
+
+def with_canonical(
+    df: DataFrame, ind_type: str, v: str, out: str = "value", reason: str = "reason"
+) -> DataFrame:
+    """Add ``out`` (canonical value) and ``reason`` (why it was rejected) to ``df``.
+
+    The stripped value and the canonical value are projected as columns of
+    their own, so each is computed once per row however often the reason
+    refers to them (a Column expression would repeat the whole conversion).
+    """
+    t = F.col(ind_type)
+    d = df.withColumn("_canon_s", py_strip(F.col(v)))
+    d = d.withColumn(out, _dispatch(t, F.col("_canon_s")))
+    why = (
+        F.when(F.col("_canon_s").isNull() | (F.col("_canon_s") == ""), F.lit("empty"))
+        .when(~t.isin(*INDICATOR_TYPES) | t.isNull(), F.lit("unknown_type"))
+        .when(F.col(out).isNull(), F.lit("invalid"))
+    )
+    d = d.withColumn(reason, why)
+    return d.withColumn(out, F.when(F.col(reason).isNull(), F.col(out))).drop("_canon_s")
+
+
 def canonicalize(ind_type: Column | str, v: Column | str) -> tuple[Column, Column]:
     """Dispatch (type, value) to its canonical form; returns (value, reason).
 
@@ -131,15 +165,7 @@ def canonicalize(ind_type: Column | str, v: Column | str) -> tuple[Column, Colum
     t = col_of(ind_type)
     raw = col_of(v)
     s = py_strip(raw)
-    value = (
-        F.when(t == "ipv4", canonical_ipv4(s))
-        .when(t == "ipv6", canonical_ipv6(F.when(t == "ipv6", s)))
-        .when(t == "domain", canonical_domain(s, strip=False))
-        .when(t == "url", canonical_url(s))
-        .when(t.isin("md5", "sha1", "sha256"), canonical_hash(t, s))
-        .when(t == "email", canonical_email(s))
-        .when(t.isin(*LOWERED_TYPES), _ascii_lower(s))
-    )
+    value = _dispatch(t, s)
     reason = (
         F.when(s.isNull() | (s == ""), F.lit("empty"))
         .when(~t.isin(*INDICATOR_TYPES) | t.isNull(), F.lit("unknown_type"))

@@ -179,7 +179,7 @@ def late_sightings(observations: DataFrame, runs: DataFrame, slack_seconds: int
     r = runs.select(F.col("run_id").alias("feed_run_id"), "started_at")
     j = observations.select("obs_id", "feed_run_id", "source_id", "observed_at").join(r, "feed_run_id")
     lag_us = F.unix_micros("started_at") - F.unix_micros("observed_at")
-    return j.where(lag_us > F.lit(slack_seconds) * 1_000_000).select(
+    return j.where(lag_us > F.lit(slack_seconds).cast("long") * 1_000_000).select(
         "obs_id", "feed_run_id", "source_id", F.floor(lag_us / 1_000_000).cast("bigint").alias("lag_seconds")
     )
 

@@ -96,7 +96,7 @@ def approx_seen_filter(
     words_n = m // 64
     pos = ids.select(F.explode(_bloom_positions(F.xxhash64("k"), F.hash("k").cast("long"), m, k)).alias("p"))
     words = pos.groupBy((F.col("p") / 64).cast("long").alias("w")).agg(
-        F.bit_or(F.shiftleft(F.lit(1).cast("long"), (F.col("p") % 64).cast("int"))).alias("bits")
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("p") % 64).cast("int"))).alias("bits")
     )
     bitset = np.zeros(words_n, dtype=np.int64)
     for r in words.toLocalIterator():

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ioclake.functions.canonical import canonicalize
+from ioclake.functions.canonical import with_canonical
 from ioclake.functions.ids import indicator_id
 from ioclake.tables import read
 
@@ -35,8 +35,7 @@ def lookup_indicators(
 
 def lookup_indicator_probes(probes: DataFrame, indicators: DataFrame) -> DataFrame:
     """Answer a table of raw probe values at once, after canonicalizing them."""
-    value, _ = canonicalize(F.col("type"), F.col("value"))
-    p = probes.select("probe_id", "type", value.alias("canon")).select(
+    p = with_canonical(probes.select("probe_id", "type", "value"), "type", "value", "canon", "_why").select(
         "probe_id", indicator_id(F.col("type"), F.col("canon")).alias("id")
     )
     store = indicators.select("id", "last_seen_by_us", "tlp", F.lit(True).alias("found"))
@@ -45,31 +44,6 @@ def lookup_indicator_probes(probes: DataFrame, indicators: DataFrame) -> DataFra
     )
 
 
-def probes_from_store(indicators: DataFrame) -> DataFrame:
-    """A probe table derived from the store: every value raw, upper-cased/padded/defanged, plus unknowns.
-
-    Used to exercise lookup_indicator_probes over the whole store.
-    """
-    base = indicators.select("type", "value", F.monotonically_increasing_id().alias("k"))
-    variant = (
-        F.when(F.col("type").isin("domain", "url", "email", "md5", "sha1", "sha256"), F.upper("value"))
-        .when(F.col("type") == "ipv4", F.concat(F.lit(" "), F.replace("value", F.lit("."), F.lit("[.]")), F.lit("\t")))
-        .otherwise(F.concat(F.lit("  "), F.col("value")))
-    )
-    variant = F.when(F.col("type").isin("domain", "url"), F.replace(variant, F.lit("."), F.lit("[.]"))).otherwise(variant)
-    rows = base.select(
-        F.explode(
-            F.array(
-                F.struct(F.col("type"), F.col("value")),
-                F.struct(F.col("type"), variant.alias("value")),
-                F.struct(F.col("type"), F.concat(F.lit("unknown-"), F.col("value")).alias("value")),
-            )
-        ).alias("p"),
-        "k",
-    )
-    return rows.select(F.monotonically_increasing_id().alias("probe_id"), "p.type", "p.value")
-
-
 def recent_runs(runs: DataFrame, source_id: str | None = None, run_id: str | None = None, limit: int = 50) -> DataFrame:
     limit = min(limit, 500)
     df = runs
@@ -112,11 +86,6 @@ def run_lookup_indicators(spark: SparkSession, root: str, **params) -> DataFrame
     return lookup_indicators(read(spark, root, "indicators"), **params)
 
 
-def run_lookup_indicator_probes(spark: SparkSession, root: str) -> DataFrame:
-    ind = read(spark, root, "indicators")
-    return lookup_indicator_probes(probes_from_store(ind), ind)
-
-
 def run_recent_runs(spark: SparkSession, root: str, **params) -> DataFrame:
     return recent_runs(read(spark, root, "feed_runs"), **params)
 

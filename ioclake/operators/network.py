@@ -71,9 +71,9 @@ def longest_prefix(rows: DataFrame, key: str, networks: DataFrame) -> DataFrame:
     ).select(key, "best.network", "best.country_code", "best.asn")
 
 
-def _ip_rows(indicators: DataFrame) -> DataFrame:
+def _ip_rows(indicators: DataFrame, *extra: str) -> DataFrame:
     """IP-typed indicators with the bits of their value when it is a valid address of the type."""
-    ip = indicators.where(F.col("type").isin("ipv4", "ipv6")).select("id", "type", "value")
+    ip = indicators.where(F.col("type").isin("ipv4", "ipv6")).select("id", "type", "value", *extra)
     ip = with_ip_bits(ip, "value")
     valid = ((F.col("type") == "ipv4") & (F.col("ip_version") == 4)) | (
         (F.col("type") == "ipv6") & (F.col("ip_version") == 6)
@@ -111,7 +111,7 @@ def tag_asn(indicators: DataFrame, networks: DataFrame) -> DataFrame:
 
 def country_exposure(indicators: DataFrame, networks: DataFrame) -> DataFrame:
     """Valid IP indicators per (country, asn) of their most specific network."""
-    ips = _ip_rows(indicators.select("id", "type", "value", "severity"))
+    ips = _ip_rows(indicators, "severity")
     best = longest_prefix(ips, "id", networks)
     j = ips.select("id", "severity").join(best, "id", "left")
     return j.groupBy("country_code", "asn").agg(

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ioclake.functions.canonical import INDICATOR_TYPES, canonicalize
+from ioclake.functions.canonical import INDICATOR_TYPES, with_canonical
 from ioclake.functions.ids import indicator_id
 from ioclake.functions.text import py_strip
 
@@ -90,12 +90,12 @@ def field(m: Column, name: Column) -> Column:
     return F.when(name.isNotNull(), F.try_element_at(m, name))
 
 
-def normalize_records(records: DataFrame) -> DataFrame:
-    """Map records to sightings; every record keeps a row and rejected ones carry ``reason``.
+def mapped_fields(records: DataFrame) -> DataFrame:
+    """Add the raw mapped fields of each record before any canonicalization.
 
-    ``records`` needs payload columns plus the source settings and ``raw``
-    (record JSON).  Output adds type, value (canonical), id, confidence,
-    severity, tlp, tags and reason (NULL for a kept sighting).
+    ``type`` is the record's type field lowered (or the source's fixed type),
+    ``_raw_value`` the value field as text, plus the confidence and tags
+    fields (as variants) and the flags for silently skipped records.
     """
     m = F.from_json(F.col("raw"), "map<string,variant>")
     d = records.withColumn("_m", m)
@@ -103,7 +103,7 @@ def normalize_records(records: DataFrame) -> DataFrame:
     value_field = F.coalesce(F.col("value_field"), F.lit("value"))
     tv = field(F.col("_m"), type_field)
     vv = field(F.col("_m"), value_field)
-    d = d.select(
+    return d.select(
         "*",
         F.when(type_field.isNotNull(), F.lower(variant_text(tv))).otherwise(F.col("indicator_type")).alias("type"),
         (F.when(type_field.isNotNull(), is_falsy(tv)).otherwise(F.col("indicator_type").isNull())).alias("_no_type"),
@@ -112,9 +112,26 @@ def normalize_records(records: DataFrame) -> DataFrame:
         field(F.col("_m"), F.col("confidence_field")).alias("_cv"),
         field(F.col("_m"), F.col("tags_field")).alias("_tv"),
     )
-    canon, why = canonicalize(F.col("type"), F.col("_raw_value"))
+
+
+def raw_type_values(records: DataFrame) -> DataFrame:
+    """(type, v) of every record as the feed wrote it, before canonicalization."""
+    return mapped_fields(records).where(~F.col("_no_type") & ~F.col("_no_value")).select(
+        "type", F.col("_raw_value").alias("v")
+    )
+
+
+def normalize_records(records: DataFrame) -> DataFrame:
+    """Map records to sightings; every record keeps a row and rejected ones carry ``reason``.
+
+    ``records`` needs payload columns plus the source settings and ``raw``
+    (record JSON).  Output adds type, value (canonical), id, confidence,
+    severity, tlp, tags and reason (NULL for a kept sighting).
+    """
+    d = mapped_fields(records)
+    d = with_canonical(d, "type", "_raw_value", "value", "_why")
     conf, conf_ok = resolve_confidence_value(F.col("_cv"), F.coalesce(F.col("confidence_default"), F.lit(50)))
-    d = d.withColumn("value", canon).withColumn("_why", why).withColumn("_conf", conf).withColumn("_conf_ok", conf_ok)
+    d = d.withColumn("_conf", conf).withColumn("_conf_ok", conf_ok)
     reason = (
         F.when(F.col("_no_type"), F.lit("missing_type"))
         .when(F.col("_no_value"), F.lit("missing_value"))

@@ -37,7 +37,13 @@ from ioclake.sources.payloads import dead_letter_rows, fetch_outcomes
 from ioclake.tables import read, scratch_dir
 
 STAGES = ("parse", "normalize", "enrich", "persist")
+# Write order of sightings: the first write fixes severity and TLP, the last one the tags.
 WRITE_ORDER = ["fetched_at", "source_id", "payload_id", "record_seq"]
+
+
+def write_order_key_type() -> str:
+    """DDL type of the write-order key struct carried by streaming snapshots."""
+    return "struct<fetched_at:timestamp,source_id:string,payload_id:bigint,record_seq:bigint>"
 PAYLOAD_META = (
     "payload_id",
     "run_id",
@@ -155,9 +161,9 @@ def ingest(
     decoded = decoded_payloads(ok, src)
     decoded = decoded.checkpoint(eager=True)
     records = parse_records(decoded, distinct_root_paths(src))
-    normalized = normalize_records(records)
+    normalized = normalize_records(records).checkpoint(eager=True)
     sightings = normalized.where(F.col("reason").isNull())
-    enriched = enrich_chain(sightings, allowlist, networks)
+    enriched = enrich_chain(sightings, allowlist, networks).checkpoint(eager=True)
     kept = enriched.where(F.col("drop_reason").isNull())
     batch = consolidate_new(sightings_for_store(kept), WRITE_ORDER)
     snapshot = upsert_snapshot(indicators, batch)

@@ -45,7 +45,7 @@ def ipv4_values(line: Column, expand: Column) -> Column:
 
     def one(c: Column) -> Column:
         addr, is_cidr, plen, n = _cidr_parts(c)
-        size = F.shiftleft(F.lit(1).cast("long"), (F.lit(32) - plen))
+        size = F.call_function("shiftleft", F.lit(1).cast("long"), (F.lit(32) - plen))
         net = n - F.pmod(n, size)
         cidr_text = F.concat(dotted(net), F.lit("/"), plen.cast("string"))
         lo = F.when(plen >= 31, net).otherwise(net + 1)
@@ -123,7 +123,7 @@ def expand_cidr_hosts(lines: DataFrame) -> DataFrame:
         "payload_id", "line_seq", F.col("match_seq").cast("bigint").alias("match_seq"),
         plen.alias("plen"), n.alias("n"),
     )
-    size = F.shiftleft(F.lit(1).cast("long"), (F.lit(32) - F.col("plen")))
+    size = F.call_function("shiftleft", F.lit(1).cast("long"), (F.lit(32) - F.col("plen")))
     net = F.col("n") - F.pmod(F.col("n"), size)
     lo = F.when(F.col("plen") >= 31, net).otherwise(net + 1)
     hi = F.when(F.col("plen") == 32, net).when(F.col("plen") == 31, net + 1).otherwise(net + size - 2)

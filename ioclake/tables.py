@@ -40,6 +40,7 @@ def configure(spark: SparkSession) -> SparkSession:
 def read(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one table stored as Parquet under ``root``."""
     configure(spark)
+    checkpoint_base(spark)
     return spark.read.parquet(os.path.join(root, f"{name}.parquet"))
 
 
@@ -54,20 +55,35 @@ def broadcast_if_small(df: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> DataF
     return df
 
 
-def scratch_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder under the cluster's shared checkpoint directory.
+def checkpoint_base(spark: SparkSession) -> str:
+    """The shared folder for durable job state, from ``spark.checkpoint.dir``.
 
-    The checkpoint directory is read from ``spark.checkpoint.dir`` (or the
-    SparkContext's checkpoint dir); callers that need durable intermediate
-    data (lineage cuts, stream state, snapshots) write below it.
+    On a cluster the setting names a shared folder and is used as it is.
+    Only a local session without the setting gets a folder of its own (in
+    the system's temporary folder), so tests and single-machine runs work.
     """
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; configure a shared folder for durable job state"
-        )
-    path = os.path.join(base, f"{purpose}-{uuid.uuid4().hex}")
-    return path
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; configure a shared folder for durable job state"
+            )
+        import tempfile
+
+        base = tempfile.mkdtemp(prefix="ioclake-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", base)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(base)
+    return base
+
+
+def scratch_dir(spark: SparkSession, purpose: str) -> str:
+    """A fresh folder under the cluster's shared checkpoint directory.
+
+    Jobs that need durable intermediate data (lineage cuts, stream state,
+    snapshots, archives) write below it; each call names a new folder.
+    """
+    return os.path.join(checkpoint_base(spark), f"{purpose}-{uuid.uuid4().hex}")
 
 
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
