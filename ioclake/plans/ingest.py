@@ -82,8 +82,27 @@ def parse_records(decoded: DataFrame, root_paths: list[str | None]) -> DataFrame
 def all_records(spark: SparkSession, root: str) -> DataFrame:
     """Records of every stored payload with a body (any status), with source settings."""
     sources = read(spark, root, "feed_sources")
-    decoded = decoded_payloads(read(spark, root, "feed_payloads"), sources)
-    return parse_records(decoded, distinct_root_paths(sources))
+    decoded = stage_cut(decoded_payloads(read(spark, root, "feed_payloads"), sources))
+    return stage_cut(parse_records(decoded, distinct_root_paths(sources)))
+
+
+def stage_cut(df: DataFrame) -> DataFrame:
+    """Materialize one stage's output in the shared checkpoint folder.
+
+    Each stage's plan (decoding, the four parsers, canonical forms, the
+    enricher chain) is large; cutting lineage between stages keeps planning
+    time flat and lets a lost executor recompute from the last stage rather
+    than from the raw payloads.
+    """
+    return df.checkpoint(eager=True)
+
+
+def derive_sightings(decoded: DataFrame, sources: DataFrame, allowlist: DataFrame, networks: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(normalized records with reject reasons, enriched sightings with drop reasons) of decoded payloads."""
+    records = parse_records(decoded, distinct_root_paths(sources))
+    normalized = stage_cut(normalize_records(records))
+    enriched = stage_cut(enrich_chain(normalized.where(F.col("reason").isNull()), allowlist, networks))
+    return normalized, enriched
 
 
 def payload_failures(decoded: DataFrame, payloads: DataFrame) -> DataFrame:
@@ -158,12 +177,8 @@ def ingest(
     """Parse, normalize, enrich and merge fetched payloads into a new snapshot (lazy plan)."""
     src = sources.where(F.col("enabled")) if only_enabled else sources
     ok = payloads.where((F.col("http_status") == 200) & F.col("body").isNotNull())
-    decoded = decoded_payloads(ok, src)
-    decoded = decoded.checkpoint(eager=True)
-    records = parse_records(decoded, distinct_root_paths(src))
-    normalized = normalize_records(records).checkpoint(eager=True)
-    sightings = normalized.where(F.col("reason").isNull())
-    enriched = enrich_chain(sightings, allowlist, networks).checkpoint(eager=True)
+    decoded = stage_cut(decoded_payloads(ok, src))
+    normalized, enriched = derive_sightings(decoded, src, allowlist, networks)
     kept = enriched.where(F.col("drop_reason").isNull())
     batch = consolidate_new(sightings_for_store(kept), WRITE_ORDER)
     snapshot = upsert_snapshot(indicators, batch)
@@ -248,10 +263,9 @@ def replay_runs(
     chosen = chosen.select(F.col("run_id").alias("original_run_id"), "source_id", uuid5(token, F.col("run_id")).alias("new_run_id"))
     p = payloads.join(chosen.select(F.col("original_run_id").alias("run_id")), "run_id", "left_semi")
     p = p.where((F.col("http_status") == 200) & F.col("body").isNotNull())
-    decoded = decoded_payloads(p, sources)
-    records = parse_records(decoded, distinct_root_paths(sources))
-    normalized = normalize_records(records).where(F.col("reason").isNull())
-    kept = enrich_chain(normalized, allowlist, networks).where(F.col("drop_reason").isNull())
+    decoded = stage_cut(decoded_payloads(p, sources))
+    _, enriched = derive_sightings(decoded, sources, allowlist, networks)
+    kept = enriched.where(F.col("drop_reason").isNull())
     out = kept.join(chosen.select(F.col("original_run_id").alias("run_id"), "new_run_id"), "run_id").select(
         F.col("run_id").alias("original_run_id"), "new_run_id", "source_id", "payload_id", "record_seq",
         F.col("id").alias("indicator_id"), "type", "value",
@@ -315,8 +329,7 @@ def run_to_observations(spark: SparkSession, root: str) -> DataFrame:
 
 def run_enrich_chain(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
-    records = all_records(spark, root)
-    sightings = normalize_records(records).where(F.col("reason").isNull())
+    sightings = stage_cut(normalize_records(all_records(spark, root))).where(F.col("reason").isNull())
     e = enrich_chain(sightings, t["allowlist_entries"], t["ip_networks"])
     return e.select("payload_id", "record_seq", "value", "id", "tags", "drop_reason")
 
@@ -324,7 +337,7 @@ def run_enrich_chain(spark: SparkSession, root: str) -> DataFrame:
 def run_refang_enrich(spark: SparkSession, root: str) -> DataFrame:
     from ioclake.operators.enrich import refang_step
 
-    sightings = normalize_records(all_records(spark, root)).where(F.col("reason").isNull())
+    sightings = stage_cut(normalize_records(all_records(spark, root))).where(F.col("reason").isNull())
     s = sightings.where(F.array_contains(F.coalesce("enrichers", F.array().cast("array<string>")), "defang"))
     r = refang_step(s).where(~F.col("_rf_bad"))
     return r.select("payload_id", "record_seq", F.col("_rf_value").alias("value"), F.col("_rf_id").alias("id"))
@@ -332,8 +345,7 @@ def run_refang_enrich(spark: SparkSession, root: str) -> DataFrame:
 
 def run_run_stats(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
-    records = all_records(spark, root)
-    normalized = normalize_records(records)
+    normalized = stage_cut(normalize_records(all_records(spark, root)))
     enriched = enrich_chain(normalized.where(F.col("reason").isNull()), t["allowlist_entries"], t["ip_networks"])
     return run_counters(t["feed_runs"], t["feed_payloads"], normalized, enriched, t["dead_letters"])
 
