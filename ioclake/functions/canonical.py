@@ -44,8 +44,10 @@ def _is_ascii(c: Column) -> Column:
     return c.rlike(_ASCII_RE)
 
 
-def _ascii_lower(c: Column) -> Column:
+def _ascii_lower(c: Column, python: bool = True) -> Column:
     """Lower case for ASCII rows; Python's Unicode lower case for the rest."""
+    if not python:
+        return F.lower(c)
     return F.when(_is_ascii(c), F.lower(c)).otherwise(
         unicode_lower_udf(F.when(~_is_ascii(c), c))
     )
@@ -64,29 +66,43 @@ def canonical_ipv6(v: Column | str) -> Column:
     return ipv6_canonical_udf(F.when(c.contains(":"), c))
 
 
-def _domain_after_refang(d: Column) -> Column:
+def _domain_after_refang(d: Column, python: bool = True) -> Column:
     ascii_out = F.regexp_replace(F.lower(d), r"\.+$", "")
     ascii_ok = F.when(ascii_out.rlike(DOMAIN_RE), ascii_out)
+    if not python:
+        return ascii_ok
     non_ascii = ~_is_ascii(d)
     return F.when(non_ascii, idna_domain_udf(F.when(non_ascii, d))).otherwise(ascii_ok)
 
 
-def canonical_domain(v: Column | str, strip: bool = True) -> Column:
-    """Refang, lower, drop trailing dots, IDNA-encode, check labels."""
+def canonical_domain(v: Column | str, strip: bool = True, python: bool = True) -> Column:
+    """Refang, lower, drop trailing dots, IDNA-encode, check labels.
+
+    ``python=False`` builds the expression for ASCII input only, with no
+    Python helper in the plan.
+    """
     c = col_of(v)
     if strip:
         c = py_strip(c)
-    return _domain_after_refang(refang(c))
+    return _domain_after_refang(refang(c), python)
 
 
-def canonical_url(v: Column | str) -> Column:
-    """Canonical URL: scheme and authority lowered, default port and fragment dropped."""
-    s = py_strip(refang(py_strip(col_of(v))))
+def _url_prepared(v: Column) -> Column:
+    """The URL text that is split into parts: refanged, stripped, inner tabs and newlines removed."""
+    s = py_strip(refang(py_strip(v)))
     s = F.regexp_replace(s, r"[\t\r\n]", "")
-    s = F.regexp_replace(s, r"^[\x00-\x20]+", "")
+    return F.regexp_replace(s, r"^[\x00-\x20]+", "")
+
+
+def canonical_url(v: Column | str, python: bool = True) -> Column:
+    """Canonical URL: scheme and authority lowered, default port and fragment dropped."""
+    return _url_from_prepared(_url_prepared(col_of(v)), python)
+
+
+def _url_from_prepared(s: Column, python: bool = True) -> Column:
     m = r"(?s)^([A-Za-z][A-Za-z0-9+.\-]*)://([^/?#]*)(.*)$"
     scheme = F.lower(F.regexp_extract(s, m, 1))
-    netloc = _ascii_lower(F.regexp_extract(s, m, 2))
+    netloc = _ascii_lower(F.regexp_extract(s, m, 2), python)
     rest = F.regexp_extract(s, m, 3)
     rest = F.regexp_replace(rest, r"(?s)#.*$", "")
     path = F.regexp_extract(rest, r"(?s)^([^?]*)", 1)
@@ -113,28 +129,60 @@ def canonical_hash(hash_type: Column | str, v: Column | str) -> Column:
     return F.when((F.length(s) == length) & s.rlike(r"^[0-9a-f]+$"), s)
 
 
-def canonical_email(v: Column | str) -> Column:
+def canonical_email(v: Column | str, python: bool = True) -> Column:
     """Split at the last '@', canonical domain, everything lower case."""
     s = py_strip(col_of(v))
     local = F.regexp_extract(s, r"(?s)^(.*)@[^@]*$", 1)
-    domain = canonical_domain(F.regexp_extract(s, r"(?s)@([^@]*)$", 1), strip=False)
-    out = F.concat(_ascii_lower(local), F.lit("@"), domain)
+    domain = canonical_domain(F.regexp_extract(s, r"(?s)@([^@]*)$", 1), strip=False, python=python)
+    out = F.concat(_ascii_lower(local, python), F.lit("@"), domain)
     return F.when(s.contains("@"), out)
 
 
-def _dispatch(t: Column, s: Column) -> Column:
-    """Canonical form of an already stripped value ``s`` of type ``t`` (NULL when invalid)."""
+def _dispatch(t: Column, s: Column, python: bool = True) -> Column:
+    """Canonical form of an already stripped value ``s`` of type ``t`` (NULL when invalid).
+
+    With ``python=False`` the expression has no Python helper and is only
+    right for ASCII values of types other than ipv6 (see ``needs_python``).
+    """
+    ipv6 = canonical_ipv6(F.when(t == "ipv6", s)) if python else F.lit(None).cast("string")
     return (
         F.when(t == "ipv4", canonical_ipv4(s))
-        .when(t == "ipv6", canonical_ipv6(F.when(t == "ipv6", s)))
-        .when(t == "domain", canonical_domain(s, strip=False))
-        .when(t == "url", canonical_url(s))
+        .when(t == "ipv6", ipv6)
+        .when(t == "domain", canonical_domain(s, strip=False, python=python))
+        .when(t == "url", canonical_url(s, python))
         .when(t.isin("md5", "sha1", "sha256"), canonical_hash(t, s))
-        .when(t == "email", canonical_email(s))
-        .when(t.isin(*LOWERED_TYPES), _ascii_lower(s))
+        .when(t == "email", canonical_email(s, python))
+        .when(t.isin(*LOWERED_TYPES), _ascii_lower(s, python))
     )
 
 
+def _staged_ascii(df: DataFrame, t: Column, s: Column, out: str) -> DataFrame:
+    """``_dispatch`` for ASCII, non-IPv6 rows, with shared intermediate strings projected once.
+
+    The prepared URL text and the refanged domain are columns of their own, so
+    the parts that read them several times do not repeat the refang and strip
+    chains, and the generated code for the whole dispatch stays small enough
+    to compile.
+    """
+    d = df.withColumn("_canon_url", F.when(t == "url", _url_prepared(s))).withColumn(
+        "_canon_dom", F.when(t == "domain", refang(s))
+    )
+    value = (
+        F.when(t == "ipv4", canonical_ipv4(s))
+        .when(t == "domain", _domain_after_refang(F.col("_canon_dom"), python=False))
+        .when(t == "url", _url_from_prepared(F.col("_canon_url"), python=False))
+        .when(t.isin("md5", "sha1", "sha256"), canonical_hash(t, s))
+        .when(t == "email", canonical_email(s, python=False))
+        .when(t.isin(*LOWERED_TYPES), F.lower(s))
+    )
+    return d.withColumn(out, value).drop("_canon_url", "_canon_dom")
+
+
+def needs_python(t: Column, s: Column) -> Column:
+    """True for the rows whose canonical form needs a Python helper: IPv6 and non-ASCII text."""
+    return F.coalesce((t == "ipv6") | ~_is_ascii(s), F.lit(False))
+
+
 def with_canonical(
     df: DataFrame, ind_type: str, v: str, out: str = "value", reason: str = "reason"
 ) -> DataFrame:
@@ -146,7 +194,12 @@ def with_canonical(
     """
     t = F.col(ind_type)
     d = df.withColumn("_canon_s", py_strip(F.col(v)))
-    d = d.withColumn(out, _dispatch(t, F.col("_canon_s")))
+    # Rows are split by whether they need Python and unioned back: a Python
+    # helper inside ``when`` would otherwise ship every row to a Python worker.
+    d = d.withColumn("_canon_py", needs_python(t, F.col("_canon_s")))
+    jvm = _staged_ascii(d.where(~F.col("_canon_py")), t, F.col("_canon_s"), out)
+    py = d.where(F.col("_canon_py")).withColumn(out, _dispatch(t, F.col("_canon_s")))
+    d = jvm.unionByName(py).drop("_canon_py")
     why = (
         F.when(F.col("_canon_s").isNull() | (F.col("_canon_s") == ""), F.lit("empty"))
         .when(~t.isin(*INDICATOR_TYPES) | t.isNull(), F.lit("unknown_type"))

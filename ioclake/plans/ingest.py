@@ -76,7 +76,11 @@ def parse_records(decoded: DataFrame, root_paths: list[str | None]) -> DataFrame
     )
     records = csv_r.unionByName(json_r).unionByName(nd_r).unionByName(txt_r)
     meta = decoded.select(*PAYLOAD_META)
-    return records.join(meta, "payload_id")
+    # One payload may carry tens of thousands of records; spreading records by
+    # (payload_id, record_seq) keeps a large feed from becoming one straggler
+    # task in the CPU-heavy normalize and enrich stages that follow.
+    n = int(decoded.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return records.join(meta, "payload_id").repartition(n, "payload_id", "record_seq")
 
 
 def all_records(spark: SparkSession, root: str) -> DataFrame:
@@ -99,7 +103,7 @@ def stage_cut(df: DataFrame) -> DataFrame:
 
 def derive_sightings(decoded: DataFrame, sources: DataFrame, allowlist: DataFrame, networks: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(normalized records with reject reasons, enriched sightings with drop reasons) of decoded payloads."""
-    records = parse_records(decoded, distinct_root_paths(sources))
+    records = stage_cut(parse_records(decoded, distinct_root_paths(sources)))
     normalized = stage_cut(normalize_records(records))
     enriched = stage_cut(enrich_chain(normalized.where(F.col("reason").isNull()), allowlist, networks))
     return normalized, enriched
