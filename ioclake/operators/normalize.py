@@ -46,6 +46,16 @@ def is_falsy(v: Column) -> Column:
     )
 
 
+def _truncated(d: Column) -> Column:
+    """A float truncated toward zero as decimal(38,0), as Python's ``int()`` does (a cast would round).
+
+    Magnitudes too large for the decimal stay out of range rather than falling back to the default.
+    """
+    x = d.try_cast("decimal(38,6)")
+    whole = F.when(x >= 0, F.floor(x)).otherwise(F.ceil(x)).cast("decimal(38,0)")
+    return F.when(F.abs(d) >= 1e30, F.lit(1000).cast("decimal(38,0)")).otherwise(whole)
+
+
 def resolve_confidence_value(v: Column, default: Column) -> tuple[Column, Column]:
     """Python ``int()`` of a JSON value with the default as fallback; returns (value, valid).
 
@@ -61,7 +71,7 @@ def resolve_confidence_value(v: Column, default: Column) -> tuple[Column, Column
     parsed = (
         F.when(v.isNull(), F.lit(None).cast(dec))
         .when(k.isin(*_NUMERIC_KINDS), F.try_variant_get(v, "$", dec))
-        .when(k.startswith("DECIMAL") | k.isin("DOUBLE", "FLOAT"), F.try_variant_get(v, "$", "double").try_cast(dec))
+        .when(k.startswith("DECIMAL") | k.isin("DOUBLE", "FLOAT"), _truncated(F.try_variant_get(v, "$", "double")))
         .when(k == "BOOLEAN", F.when(F.try_variant_get(v, "$", "boolean"), F.lit(1)).otherwise(F.lit(0)).cast(dec))
         .when((k == "STRING") & s.rlike(r"^[+-]?[0-9]+(_[0-9]+)*$"), as_int_text.try_cast(dec))
     )

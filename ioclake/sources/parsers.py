@@ -12,6 +12,7 @@ keys in their original order.
 from __future__ import annotations
 
 import csv
+import io
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -146,7 +147,8 @@ def csv_cells_udf(records: pd.Series, delims: pd.Series) -> pd.Series:
         if rec is None:
             out.append(None)
             continue
-        rows = list(csv.reader(rec.split("\n"), delimiter=d, quotechar='"'))
+        # Reading the record as one stream keeps a newline inside a quoted cell.
+        rows = list(csv.reader(io.StringIO(rec), delimiter=d, quotechar='"'))
         cells: list[str] = []
         for r in rows:
             cells.extend(r)
