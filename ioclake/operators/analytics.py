@@ -329,3 +329,87 @@ def run_similar_values_trigram(
 
 def run_expired_indicators(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF, max_age_days: int = 90) -> DataFrame:
     return expired_indicators(read(spark, root, "indicators"), as_of, max_age_days)
+
+
+# ---------------------------------------------------------------- reference SQL
+# Plain SQL statements of what some of the queries above return, over the
+# tables registered as views under their own names; tests run them in DuckDB
+# and compare the results with the DataFrame operators.
+
+TLP_RANK_SQL = "CASE {col} WHEN 'CLEAR' THEN 0 WHEN 'GREEN' THEN 1 WHEN 'AMBER' THEN 2 WHEN 'AMBER+STRICT' THEN 3 WHEN 'RED' THEN 4 END"
+
+COUNT_BY_TYPE_SQL = """
+SELECT type, tlp, count(*) AS indicators, CAST(avg(confidence) AS DOUBLE) AS avg_confidence
+FROM indicators GROUP BY type, tlp
+"""
+
+CORROBORATION_SQL = """
+SELECT indicator_id,
+       count(DISTINCT source_id) AS sources,
+       count(*) AS sightings,
+       count(DISTINCT feed_run_id) AS distinct_runs,
+       list_sort(list(DISTINCT source_id)) AS source_ids,
+       min(observed_at) AS first_observed,
+       max(observed_at) AS last_observed,
+       max(confidence) AS max_confidence
+FROM observations GROUP BY indicator_id
+"""
+
+EFFECTIVE_TLP_SQL = f"""
+WITH ranked AS (
+  SELECT indicator_id, source_id, {TLP_RANK_SQL.format(col="tlp")} AS rk FROM observations
+), top AS (
+  SELECT indicator_id, max(rk) AS rk FROM ranked WHERE rk IS NOT NULL GROUP BY indicator_id
+)
+SELECT t.indicator_id,
+       CASE t.rk WHEN 0 THEN 'CLEAR' WHEN 1 THEN 'GREEN' WHEN 2 THEN 'AMBER' WHEN 3 THEN 'AMBER+STRICT' ELSE 'RED' END
+         AS effective_tlp,
+       count(DISTINCT r.source_id) AS sources
+FROM top t JOIN ranked r ON r.indicator_id = t.indicator_id AND r.rk = t.rk
+GROUP BY t.indicator_id, t.rk
+"""
+
+INDICATORS_WITH_C2_TAG_SQL = """
+SELECT id, type, value, tags FROM indicators WHERE list_contains(tags, 'c2')
+"""
+
+MONTHLY_SIGHTINGS_BY_TYPE_SQL = """
+SELECT strftime(timezone('UTC', o.observed_at), '%Y-%m') AS month,
+       coalesce(i.type, 'unknown') AS type,
+       count(*) AS sightings,
+       count(DISTINCT o.indicator_id) AS indicators,
+       count(DISTINCT o.source_id) AS sources
+FROM observations o LEFT JOIN indicators i ON o.indicator_id = i.id
+GROUP BY 1, 2
+"""
+
+SOURCE_OVERLAP_SQL = """
+WITH s AS (SELECT DISTINCT source_id, indicator_id FROM observations),
+     n AS (SELECT source_id, count(*) AS n FROM s GROUP BY source_id),
+     p AS (SELECT a.source_id AS source_a, b.source_id AS source_b, count(*) AS shared
+           FROM s a JOIN s b ON a.indicator_id = b.indicator_id AND a.source_id < b.source_id
+           GROUP BY 1, 2)
+SELECT p.source_a, p.source_b, p.shared,
+       CAST(p.shared AS DOUBLE) / (na.n + nb.n - p.shared) AS jaccard
+FROM p JOIN n na ON na.source_id = p.source_a JOIN n nb ON nb.source_id = p.source_b
+"""
+
+REPLAYED_SIGHTINGS_SQL = """
+SELECT indicator_id, feed_run_id, observed_at, count(*) AS copies, min(obs_id) AS keep_obs_id,
+       list_sort(list(obs_id))[2:] AS extra_obs_ids
+FROM observations
+GROUP BY indicator_id, source_id, feed_run_id, observed_at, tlp, confidence, raw
+HAVING count(*) >= 2
+"""
+
+LATE_SIGHTINGS_HOUR_SQL = """
+SELECT o.obs_id, o.feed_run_id, o.source_id,
+       (epoch_us(r.started_at) - epoch_us(o.observed_at)) // 1000000 AS lag_seconds
+FROM observations o JOIN feed_runs r ON o.feed_run_id = r.run_id
+WHERE o.observed_at < r.started_at - INTERVAL 1 HOUR
+"""
+
+MARK_SEEN_SQL = """
+SELECT o.obs_id, o.indicator_id, o.indicator_id IN (SELECT id FROM indicators) AS seen
+FROM observations o
+"""

@@ -96,3 +96,20 @@ def run_list_dead_letters(spark: SparkSession, root: str, **params) -> DataFrame
 
 def run_source_status(spark: SparkSession, root: str) -> DataFrame:
     return source_status(read(spark, root, "feed_sources"))
+
+
+# ---------------------------------------------------------------- reference SQL
+# What the default listings return, as plain SQL over the tables (tests run it in DuckDB).
+
+RECENT_RUNS_SQL = """
+SELECT run_id, source_id, state, started_at, finished_at, error, rank FROM (
+  SELECT *, CAST(row_number() OVER (ORDER BY started_at DESC, run_id ASC) AS INTEGER) AS rank FROM feed_runs
+) WHERE rank <= 50
+"""
+
+UNREPLAYED_DEAD_LETTERS_SQL = """
+SELECT dl_id, feed_run_id, source_id, error_class, error_msg, reason, created_at, replayed_at, rank FROM (
+  SELECT *, CAST(row_number() OVER (ORDER BY created_at DESC, dl_id DESC) AS INTEGER) AS rank
+  FROM dead_letters WHERE replayed_at IS NULL
+) WHERE rank <= 100
+"""
