@@ -156,8 +156,8 @@ def _dispatch(t: Column, s: Column, python: bool = True) -> Column:
     )
 
 
-def _staged_ascii(df: DataFrame, t: Column, s: Column, out: str) -> DataFrame:
-    """``_dispatch`` for ASCII, non-IPv6 rows, with shared intermediate strings projected once.
+def _staged(df: DataFrame, t: Column, s: Column, out: str) -> DataFrame:
+    """``_dispatch`` with shared intermediate strings projected once.
 
     The prepared URL text and the refanged domain are columns of their own, so
     the parts that read them several times do not repeat the refang and strip
@@ -169,19 +169,16 @@ def _staged_ascii(df: DataFrame, t: Column, s: Column, out: str) -> DataFrame:
     )
     value = (
         F.when(t == "ipv4", canonical_ipv4(s))
-        .when(t == "domain", _domain_after_refang(F.col("_canon_dom"), python=False))
-        .when(t == "url", _url_from_prepared(F.col("_canon_url"), python=False))
+        .when(t == "ipv6", canonical_ipv6(F.when(t == "ipv6", s)))
+        .when(t == "domain", _domain_after_refang(F.col("_canon_dom")))
+        .when(t == "url", _url_from_prepared(F.col("_canon_url")))
         .when(t.isin("md5", "sha1", "sha256"), canonical_hash(t, s))
-        .when(t == "email", canonical_email(s, python=False))
-        .when(t.isin(*LOWERED_TYPES), F.lower(s))
+        .when(t == "email", canonical_email(s))
+        .when(t.isin(*LOWERED_TYPES), _ascii_lower(s))
     )
     return d.withColumn(out, value).drop("_canon_url", "_canon_dom")
 
 
-def needs_python(t: Column, s: Column) -> Column:
-    """True for the rows whose canonical form needs a Python helper: IPv6 and non-ASCII text."""
-    return F.coalesce((t == "ipv6") | ~_is_ascii(s), F.lit(False))
-
 
 def with_canonical(
     df: DataFrame, ind_type: str, v: str, out: str = "value", reason: str = "reason"
@@ -193,13 +190,7 @@ def with_canonical(
     refers to them (a Column expression would repeat the whole conversion).
     """
     t = F.col(ind_type)
-    d = df.withColumn("_canon_s", py_strip(F.col(v)))
-    # Rows are split by whether they need Python and unioned back: a Python
-    # helper inside ``when`` would otherwise ship every row to a Python worker.
-    d = d.withColumn("_canon_py", needs_python(t, F.col("_canon_s")))
-    jvm = _staged_ascii(d.where(~F.col("_canon_py")), t, F.col("_canon_s"), out)
-    py = d.where(F.col("_canon_py")).withColumn(out, _dispatch(t, F.col("_canon_s")))
-    d = jvm.unionByName(py).drop("_canon_py")
+    d = _staged(df.withColumn("_canon_s", py_strip(F.col(v))), t, F.col("_canon_s"), out)
     why = (
         F.when(F.col("_canon_s").isNull() | (F.col("_canon_s") == ""), F.lit("empty"))
         .when(~t.isin(*INDICATOR_TYPES) | t.isNull(), F.lit("unknown_type"))

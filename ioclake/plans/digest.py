@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ioclake.operators.network import allow_urls
 from ioclake.operators.normalize import normalize_records
-from ioclake.plans.ingest import PAYLOAD_META
+from ioclake.plans.ingest import PAYLOAD_META, stage_cut
 from ioclake.sources.parsers import decoded_payloads, parse_csv
 from ioclake.tables import read
 
@@ -26,8 +26,9 @@ def url_sightings(payloads: DataFrame, sources: DataFrame) -> DataFrame:
     """Normalized URL sightings of the enabled URL feeds (CSV parser)."""
     src = sources.where(F.col("enabled") & (F.col("indicator_type") == "url") & (F.col("parser") == "csv"))
     decoded = decoded_payloads(payloads.join(src.select("source_id"), "source_id", "left_semi"), src)
+    decoded = stage_cut(decoded, keep_partitioning=True)
     recs = parse_csv(decoded).select("payload_id", "record_seq", F.to_json("fields").alias("raw"))
-    recs = recs.join(decoded.select(*PAYLOAD_META), "payload_id")
+    recs = stage_cut(recs.join(decoded.select(*PAYLOAD_META), "payload_id"))
     return normalize_records(recs).where(F.col("reason").isNull())
 
 

@@ -16,6 +16,7 @@ import os
 import uuid
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -86,19 +87,34 @@ def parse_records(decoded: DataFrame, root_paths: list[str | None]) -> DataFrame
 def all_records(spark: SparkSession, root: str) -> DataFrame:
     """Records of every stored payload with a body (any status), with source settings."""
     sources = read(spark, root, "feed_sources")
-    decoded = stage_cut(decoded_payloads(read(spark, root, "feed_payloads"), sources))
+    decoded = stage_cut(decoded_payloads(read(spark, root, "feed_payloads"), sources), keep_partitioning=True)
     return stage_cut(parse_records(decoded, distinct_root_paths(sources)))
 
 
-def stage_cut(df: DataFrame) -> DataFrame:
+def stage_cut(df: DataFrame, keep_partitioning: bool = False) -> DataFrame:
     """Materialize one stage's output in the shared checkpoint folder.
 
     Each stage's plan (decoding, the four parsers, canonical forms, the
     enricher chain) is large; cutting lineage between stages keeps planning
     time flat and lets a lost executor recompute from the last stage rather
     than from the raw payloads.
+
+    By default the stage is written as Parquet and read back: one job,
+    compressed columns, and later stages read only the columns they use.
+    ``keep_partitioning`` keeps the hash partitioning for consumers that
+    group by the same key: the stage is persisted first so that the
+    checkpoint files are written from the stored blocks instead of
+    computing the stage a second time.
     """
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    if keep_partitioning:
+        stored = df.persist(StorageLevel.MEMORY_AND_DISK)
+        cut = stored.checkpoint(eager=True)
+        stored.unpersist()
+        return cut
+    path = scratch_dir(spark, "stage")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def derive_sightings(decoded: DataFrame, sources: DataFrame, allowlist: DataFrame, networks: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -181,7 +197,7 @@ def ingest(
     """Parse, normalize, enrich and merge fetched payloads into a new snapshot (lazy plan)."""
     src = sources.where(F.col("enabled")) if only_enabled else sources
     ok = payloads.where((F.col("http_status") == 200) & F.col("body").isNotNull())
-    decoded = stage_cut(decoded_payloads(ok, src))
+    decoded = stage_cut(decoded_payloads(ok, src), keep_partitioning=True)
     normalized, enriched = derive_sightings(decoded, src, allowlist, networks)
     kept = enriched.where(F.col("drop_reason").isNull())
     batch = consolidate_new(sightings_for_store(kept), WRITE_ORDER)
@@ -224,8 +240,10 @@ def write_ingest_outputs(spark: SparkSession, result: IngestResult, out_dir: str
     """Persist a run: new snapshot folder, observations overwritten per run, dead letters, sink rows."""
     snap_path = os.path.join(out_dir, "indicators")
     result.snapshot.write.mode("errorifexists").parquet(snap_path)
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     (
-        result.observations.write.mode("overwrite")
+        # Clustering by run first gives one file per run instead of one per task and run.
+        result.observations.repartition(n, "feed_run_id").write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("feed_run_id")
         .parquet(os.path.join(out_dir, "observations"))
@@ -267,7 +285,7 @@ def replay_runs(
     chosen = chosen.select(F.col("run_id").alias("original_run_id"), "source_id", uuid5(token, F.col("run_id")).alias("new_run_id"))
     p = payloads.join(chosen.select(F.col("original_run_id").alias("run_id")), "run_id", "left_semi")
     p = p.where((F.col("http_status") == 200) & F.col("body").isNotNull())
-    decoded = stage_cut(decoded_payloads(p, sources))
+    decoded = stage_cut(decoded_payloads(p, sources), keep_partitioning=True)
     _, enriched = derive_sightings(decoded, sources, allowlist, networks)
     kept = enriched.where(F.col("drop_reason").isNull())
     out = kept.join(chosen.select(F.col("original_run_id").alias("run_id"), "new_run_id"), "run_id").select(
