@@ -167,16 +167,31 @@ def _staged(df: DataFrame, t: Column, s: Column, out: str) -> DataFrame:
     d = df.withColumn("_canon_url", F.when(t == "url", _url_prepared(s))).withColumn(
         "_canon_dom", F.when(t == "domain", refang(s))
     )
-    value = (
-        F.when(t == "ipv4", canonical_ipv4(s))
-        .when(t == "ipv6", canonical_ipv6(F.when(t == "ipv6", s)))
-        .when(t == "domain", _domain_after_refang(F.col("_canon_dom")))
-        .when(t == "url", _url_from_prepared(F.col("_canon_url")))
+    # Each family's result is a column of its own, read twice below so the
+    # optimizer keeps it in its own projection; generated code then stays
+    # split per projection instead of one method over the 64 KB limit.
+    parts = {
+        "_cv_dom": F.when(t == "domain", _domain_after_refang(F.col("_canon_dom"))),
+        "_cv_url": F.when(t == "url", _url_from_prepared(F.col("_canon_url"))),
+        "_cv_email": F.when(t == "email", canonical_email(s)),
+        "_cv_other": F.when(t == "ipv4", canonical_ipv4(s))
         .when(t.isin("md5", "sha1", "sha256"), canonical_hash(t, s))
-        .when(t == "email", canonical_email(s))
-        .when(t.isin(*LOWERED_TYPES), _ascii_lower(s))
+        .when(t.isin(*LOWERED_TYPES), _ascii_lower(s)),
+    }
+    for name, expr in parts.items():
+        d = d.withColumn(name, expr)
+
+    def part(name: str) -> Column:
+        return F.when(F.col(name).isNotNull(), F.col(name))
+
+    value = (
+        F.when(t == "ipv6", canonical_ipv6(F.when(t == "ipv6", s)))
+        .when(t == "domain", part("_cv_dom"))
+        .when(t == "url", part("_cv_url"))
+        .when(t == "email", part("_cv_email"))
+        .otherwise(part("_cv_other"))
     )
-    return d.withColumn(out, value).drop("_canon_url", "_canon_dom")
+    return d.withColumn(out, value).drop("_canon_url", "_canon_dom", *parts)
 
 
 
