@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from ioclake.operators.network import allow_urls
 from ioclake.operators.normalize import normalize_records
-from ioclake.plans.ingest import PAYLOAD_META, stage_cut
+from ioclake.plans.ingest import PAYLOAD_META
 from ioclake.sources.parsers import decoded_payloads, parse_csv
-from ioclake.tables import read
+from ioclake.tables import read, stage_cut
 
 DIGEST_ORDER = ["fetched_at", "payload_id", "record_seq"]
 

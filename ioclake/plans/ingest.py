@@ -16,7 +16,6 @@ import os
 import uuid
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -35,7 +34,7 @@ from ioclake.sources.parsers import (
     text_feed_lines,
 )
 from ioclake.sources.payloads import dead_letter_rows, fetch_outcomes
-from ioclake.tables import read, scratch_dir
+from ioclake.tables import read, scratch_dir, stage_cut
 
 STAGES = ("parse", "normalize", "enrich", "persist")
 # Write order of sightings: the first write fixes severity and TLP, the last one the tags.
@@ -91,32 +90,6 @@ def all_records(spark: SparkSession, root: str) -> DataFrame:
     return stage_cut(parse_records(decoded, distinct_root_paths(sources)))
 
 
-def stage_cut(df: DataFrame, keep_partitioning: bool = False) -> DataFrame:
-    """Materialize one stage's output in the shared checkpoint folder.
-
-    Each stage's plan (decoding, the four parsers, canonical forms, the
-    enricher chain) is large; cutting lineage between stages keeps planning
-    time flat and lets a lost executor recompute from the last stage rather
-    than from the raw payloads.
-
-    By default the stage is written as Parquet and read back: one job,
-    compressed columns, and later stages read only the columns they use.
-    ``keep_partitioning`` keeps the hash partitioning for consumers that
-    group by the same key: the stage is persisted first so that the
-    checkpoint files are written from the stored blocks instead of
-    computing the stage a second time.
-    """
-    spark = df.sparkSession
-    if keep_partitioning:
-        stored = df.persist(StorageLevel.MEMORY_AND_DISK)
-        cut = stored.checkpoint(eager=True)
-        stored.unpersist()
-        return cut
-    path = scratch_dir(spark, "stage")
-    df.write.parquet(path)
-    return spark.read.parquet(path)
-
-
 def derive_sightings(decoded: DataFrame, sources: DataFrame, allowlist: DataFrame, networks: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(normalized records with reject reasons, enriched sightings with drop reasons) of decoded payloads."""
     records = stage_cut(parse_records(decoded, distinct_root_paths(sources)))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from ioclake.tables import stage_cut
 
 
 def global_index(df: DataFrame, order_col: str, name: str = "pos", partitions: int | None = None) -> DataFrame:
@@ -17,7 +18,7 @@ def global_index(df: DataFrame, order_col: str, name: str = "pos", partitions: i
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     laid = df.repartitionByRange(n, order_col).withColumn("_pid", F.spark_partition_id())
-    laid = laid.checkpoint(eager=True)
+    laid = stage_cut(laid, keep_partitioning=True)
     counts = laid.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_pid", (F.sum("_n").over(Window.orderBy("_pid")) - F.col("_n")).alias("_off")

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ioclake.tables import read, scratch_dir
+from ioclake.tables import read, scratch_dir, stage_cut
 
 ARCHIVED_SCHEMA = "payload_id bigint, path string, original_bytes bigint"
 
@@ -52,8 +52,9 @@ def _writer(root: str):
                 if parent not in made:
                     filesystem.create_dir(parent, recursive=True)
                     made.add(parent)
-                # mtime=0 keeps the object bytes a function of the body alone.
-                with filesystem.open_output_stream(target) as out:
+                # mtime=0 keeps the object bytes a function of the body alone; the
+                # stream itself must not compress again (pyarrow infers gzip from '.gz').
+                with filesystem.open_output_stream(target, compression=None) as out:
                     out.write(gzip.compress(body, mtime=0))
                 sizes.append(len(body))
             yield pd.DataFrame({"payload_id": pdf["payload_id"], "path": pdf["path"], "original_bytes": sizes})
@@ -115,11 +116,11 @@ def run_archive_payloads(spark: SparkSession, root: str) -> DataFrame:
     target = scratch_dir(spark, "archive")
     written = archive_payloads(read(spark, root, "feed_payloads"), target)
     # The writes are side effects of the tasks: materialize them once.
-    return written.checkpoint(eager=True)
+    return stage_cut(written)
 
 
 def run_read_archived_payloads(spark: SparkSession, root: str) -> DataFrame:
     target = scratch_dir(spark, "archive")
-    archive_payloads(read(spark, root, "feed_payloads"), target).checkpoint(eager=True)
+    stage_cut(archive_payloads(read(spark, root, "feed_payloads"), target))
     rows, _ = read_archive(spark, target)
     return rows

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ioclake.operators.runs import conditional_fetch_requests
-from ioclake.tables import read
+from ioclake.tables import read, stage_cut
 
 PAYLOAD_SCHEMA = (
     "payload_id bigint, run_id string, source_id string, fetched_at timestamp, http_status int, "
@@ -101,9 +101,9 @@ def fetch_feeds(
         "if_modified_since",
         host.alias("host"),
     )
-    todo = todo.withColumn("payload_id", F.xxhash64("run_id")).checkpoint(eager=True)
+    todo = stage_cut(todo.withColumn("payload_id", F.xxhash64("run_id")))
     fetched = todo.repartition(n, "host").mapInPandas(_fetcher(transport_factory), PAYLOAD_SCHEMA)
-    return fetched.checkpoint(eager=True)
+    return stage_cut(fetched)
 
 
 # ---------------------------------------------------------------- table jobs

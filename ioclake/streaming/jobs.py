@@ -26,7 +26,7 @@ from ioclake.operators.analytics import corroboration
 from ioclake.operators.runs import PERMANENT_REASONS, with_rate_alert
 from ioclake.operators.store import INDICATOR_COLUMNS, merge_ordered
 from ioclake.plans.ingest import ingest, write_order_key_type
-from ioclake.tables import broadcast_if_small, read, scratch_dir
+from ioclake.tables import broadcast_if_small, read, scratch_dir, stage_cut
 
 PAYLOAD_SCHEMA = T.StructType(
     [
@@ -151,7 +151,7 @@ def _upsert_partitions(batch_rows: DataFrame, table: str, keys: list[str], part:
         current = spark.read.schema(batch_rows.schema).parquet(table).join(F.broadcast(touched), part, "left_semi")
         merged = current.join(batch_rows.select(*keys), keys, "left_anti").unionByName(batch_rows)
         # The partitions are read and overwritten: cut the lineage first.
-        merged = merged.checkpoint(eager=True)
+        merged = stage_cut(merged)
     merged.repartition(part).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(part).parquet(table)
 
 

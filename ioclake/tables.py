@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -96,3 +97,30 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     elif not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(base)
     return base
+
+
+def stage_cut(df: DataFrame, keep_partitioning: bool = False) -> DataFrame:
+    """Materialize one stage's output in the shared checkpoint folder.
+
+    Each stage's plan (decoding, the four parsers, canonical forms, the
+    enricher chain) is large; cutting lineage between stages keeps planning
+    time flat and lets a lost executor recompute from the last stage rather
+    than from the raw payloads.  Plans with side effects (fetching,
+    archiving) are cut the same way so that their tasks run exactly once.
+
+    By default the stage is written as Parquet and read back: one job,
+    compressed columns, and later stages read only the columns they use.
+    ``keep_partitioning`` keeps the hash partitioning for consumers that
+    group by the same key: the stage is persisted first so that the
+    checkpoint files are written from the stored blocks instead of
+    computing the stage a second time.
+    """
+    spark = df.sparkSession
+    if keep_partitioning:
+        stored = df.persist(StorageLevel.MEMORY_AND_DISK)
+        cut = stored.checkpoint(eager=True)
+        stored.unpersist()
+        return cut
+    path = scratch_dir(spark, "stage")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
