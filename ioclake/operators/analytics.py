@@ -194,7 +194,8 @@ def tlp_leak_audit(observations: DataFrame, sinks: DataFrame) -> DataFrame:
     ).where(F.col("obs_rank").isNotNull())
     leaks = obs.join(eff, "indicator_id").where(F.col("eff_rank") > F.col("obs_rank"))
     allowed = sink_rank_grid(sinks)
-    j = leaks.join(F.broadcast(allowed), leaks.obs_rank == allowed.rank)
+    allowed = broadcast_if_small(allowed)
+    j = leaks.join(allowed, leaks.obs_rank == allowed.rank)
     return j.select("obs_id", "sink_id", "indicator_id", "obs_tlp", "effective_tlp")
 
 
