@@ -112,7 +112,7 @@ def payload_failures(decoded: DataFrame, payloads: DataFrame) -> DataFrame:
     decode_err = F.col("error").isNotNull() | (strict & ~F.col("decode_ok"))
     json_err = (F.col("parser") == "json") & F.col("decode_ok") & F.try_parse_json(F.col("text")).isNull()
     bad = d.where(decode_err | json_err).select(
-        "payload_id", "run_id", "source_id", "body",
+        "payload_id", "run_id", "source_id", F.coalesce("body", "data").alias("body"),
         F.when(decode_err, F.lit("decode")).otherwise(F.lit("parse")).alias("reason"),
         F.when(F.col("error").isNotNull(), F.col("error"))
         .when(decode_err, F.lit("body is not valid UTF-8"))

@@ -59,11 +59,16 @@ def decoded_payloads(payloads: DataFrame, sources: DataFrame, partitions: int |
     """Payload rows with a body, their source settings, plain ``data`` bytes and ``error``.
 
     Rows are hash-partitioned by payload_id so that all per-payload work
-    downstream runs without another exchange.
+    downstream runs without another exchange.  ``body`` is kept only where
+    it differs from ``data`` (compressed or unopenable bodies); for plain
+    bodies it is NULL, so the stage holds each body's bytes once and the
+    original is ``coalesce(body, data)``.
     """
     n = partitions or int(payloads.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     p = payloads.where(F.col("body").isNotNull()).repartition(n, "payload_id")
-    return decompress_payloads(with_source_config(p, sources))
+    d = decompress_payloads(with_source_config(p, sources))
+    compressed = F.lower(F.col("content_encoding")).isin("gzip", "zip")
+    return d.withColumn("body", F.when(compressed | F.col("data").isNull(), F.col("body")))
 
 
 def strict_text(df: DataFrame) -> DataFrame:
