@@ -414,3 +414,36 @@ MARK_SEEN_SQL = """
 SELECT o.obs_id, o.indicator_id, o.indicator_id IN (SELECT id FROM indicators) AS seen
 FROM observations o
 """
+
+NEW_INDICATORS_PER_RUN_SQL = """
+WITH firsts AS (
+  SELECT feed_run_id, row_number() OVER (PARTITION BY indicator_id ORDER BY observed_at, obs_id) AS rn FROM observations
+), n AS (
+  SELECT feed_run_id, count(*) AS new_indicators FROM firsts WHERE rn = 1 GROUP BY feed_run_id
+), s AS (
+  SELECT feed_run_id, count(*) AS sightings FROM observations GROUP BY feed_run_id
+)
+SELECT r.run_id, r.source_id, coalesce(s.sightings, 0) AS sightings, coalesce(n.new_indicators, 0) AS new_indicators
+FROM feed_runs r LEFT JOIN s ON s.feed_run_id = r.run_id LEFT JOIN n ON n.feed_run_id = r.run_id
+"""
+
+TOP_100_CORROBORATED_SQL = """
+WITH per AS (
+  SELECT indicator_id, count(DISTINCT source_id) AS sources, count(*) AS sightings FROM observations GROUP BY indicator_id
+), ranked AS (
+  SELECT *, CAST(row_number() OVER (ORDER BY sources DESC, sightings DESC, indicator_id ASC) AS INTEGER) AS rank FROM per
+)
+SELECT t.rank, t.indicator_id, t.sources, t.sightings, i.type, i.value
+FROM ranked t LEFT JOIN indicators i ON i.id = t.indicator_id
+WHERE t.rank <= 100
+"""
+
+# As of 2026-07-01T00:00:00Z (1782864000 s) with a 90-day age limit (1775088000 s).
+EXPIRED_INDICATORS_JULY_2026_SQL = """
+SELECT id, type, value,
+       CASE WHEN valid_until IS NOT NULL AND epoch_us(valid_until) < 1782864000000000 THEN 'validity_ended'
+            ELSE 'not_seen' END AS reason
+FROM indicators
+WHERE (valid_until IS NOT NULL AND epoch_us(valid_until) < 1782864000000000)
+   OR epoch_us(last_seen_by_us) < 1775088000000000
+"""

@@ -113,3 +113,7 @@ SELECT dl_id, feed_run_id, source_id, error_class, error_msg, reason, created_at
   FROM dead_letters WHERE replayed_at IS NULL
 ) WHERE rank <= 100
 """
+
+SOURCE_STATUS_SQL = """
+SELECT source_id, name, plugin, enabled, coalesce(watermark, '{}') AS watermark FROM feed_sources
+"""
