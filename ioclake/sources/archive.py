@@ -65,9 +65,8 @@ def _writer(root: str):
 def archive_payloads(payloads: DataFrame, root: str) -> DataFrame:
     """Write every body gzip-compressed under ``root``; one row per payload (lazy until an action)."""
     p = archive_paths(payloads)
-    n = int(payloads.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # All payloads of one path land in one task, in payload_id order: the last write wins.
-    laid = p.repartition(n, "path").sortWithinPartitions("path", "payload_id")
+    laid = p.repartition("path").sortWithinPartitions("path", "payload_id")
     return laid.mapInPandas(_writer(root), ARCHIVED_SCHEMA)
 
 

@@ -89,8 +89,6 @@ def fetch_feeds(
     requests: DataFrame, transport_factory: Callable[[], Transport] = urllib_transport, partitions: int | None = None
 ) -> DataFrame:
     """Run one conditional request per unblocked source row; returns payload rows (materialized)."""
-    spark = requests.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     host = F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.\-]*://([^/?#:@]*(?:@[^/?#:]*)?)", 1))
     todo = requests.where(~F.col("blocked")).select(
         # A run id per fetch (UUIDv4 text) and a payload id derived from it.
@@ -102,7 +100,8 @@ def fetch_feeds(
         host.alias("host"),
     )
     todo = stage_cut(todo.withColumn("payload_id", F.xxhash64("run_id")))
-    fetched = todo.repartition(n, "host").mapInPandas(_fetcher(transport_factory), PAYLOAD_SCHEMA)
+    by_host = todo.repartition(partitions, "host") if partitions else todo.repartition("host")
+    fetched = by_host.mapInPandas(_fetcher(transport_factory), PAYLOAD_SCHEMA)
     return stage_cut(fetched)
 
 
