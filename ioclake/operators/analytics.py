@@ -447,3 +447,18 @@ FROM indicators
 WHERE (valid_until IS NOT NULL AND epoch_us(valid_until) < 1782864000000000)
    OR epoch_us(last_seen_by_us) < 1775088000000000
 """
+
+# Sightings a sink would take by their own level although another source's level forbids it.
+TLP_LEAK_AUDIT_SQL = f"""
+WITH ranked AS (
+  SELECT obs_id, indicator_id, tlp, {TLP_RANK_SQL.format(col="tlp")} AS rk FROM observations
+), eff AS (
+  SELECT indicator_id, max(rk) AS erk FROM ranked WHERE rk IS NOT NULL GROUP BY indicator_id
+)
+SELECT r.obs_id, s.sink_id, r.indicator_id, r.tlp AS obs_tlp,
+       CASE e.erk WHEN 0 THEN 'CLEAR' WHEN 1 THEN 'GREEN' WHEN 2 THEN 'AMBER' WHEN 3 THEN 'AMBER+STRICT' ELSE 'RED' END
+         AS effective_tlp
+FROM ranked r JOIN eff e ON e.indicator_id = r.indicator_id
+JOIN sinks s ON s.enabled AND r.rk <= {TLP_RANK_SQL.format(col="s.max_tlp")}
+WHERE r.rk IS NOT NULL AND e.erk > r.rk
+"""

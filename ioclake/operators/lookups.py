@@ -117,3 +117,9 @@ SELECT dl_id, feed_run_id, source_id, error_class, error_msg, reason, created_at
 SOURCE_STATUS_SQL = """
 SELECT source_id, name, plugin, enabled, coalesce(watermark, '{}') AS watermark FROM feed_sources
 """
+
+NEWEST_100_INDICATORS_SQL = """
+SELECT id, type, value, confidence, tlp, tags, last_seen_by_us, rank FROM (
+  SELECT *, CAST(row_number() OVER (ORDER BY last_seen_by_us DESC, id ASC) AS INTEGER) AS rank FROM indicators
+) WHERE rank <= 100
+"""
