@@ -207,7 +207,14 @@ def run_normalize_records(spark: SparkSession, root: str) -> DataFrame:
 def run_split_rejects(spark: SparkSession, root: str, skip_on_error: bool = True) -> DataFrame:
     from ioclake.plans.ingest import all_records
 
-    return split_rejects(normalize_records(all_records(spark, root)), skip_on_error)
+    from ioclake.tables import stage_cut, write_table
+
+    records = all_records(spark, root)
+    rejects = stage_cut(split_rejects(normalize_records(records), skip_on_error))
+    runs = records.select("payload_id", "run_id").distinct()
+    counts = rejects.join(runs, "payload_id").groupBy("run_id", "reason").count()
+    write_table(counts, "reject-counts")
+    return rejects
 
 
 def run_resolve_confidence(spark: SparkSession, root: str) -> DataFrame:

@@ -34,7 +34,7 @@ from ioclake.sources.parsers import (
     text_feed_lines,
 )
 from ioclake.sources.payloads import dead_letter_rows, fetch_outcomes
-from ioclake.tables import read, scratch_dir, stage_cut
+from ioclake.tables import read, scratch_dir, stage_cut, write_table
 
 STAGES = ("parse", "normalize", "enrich", "persist")
 # Write order of sightings: the first write fixes severity and TLP, the last one the tags.
@@ -323,7 +323,9 @@ def run_to_observations(spark: SparkSession, root: str) -> DataFrame:
 def run_enrich_chain(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
     sightings = stage_cut(normalize_records(all_records(spark, root))).where(F.col("reason").isNull())
-    e = enrich_chain(sightings, t["allowlist_entries"], t["ip_networks"])
+    e = stage_cut(enrich_chain(sightings, t["allowlist_entries"], t["ip_networks"]))
+    # Drops per run and reason, beside the enriched rows.
+    write_table(e.where(F.col("drop_reason").isNotNull()).groupBy("run_id", "drop_reason").count(), "enrich-drops")
     return e.select("payload_id", "record_seq", "value", "id", "tags", "drop_reason")
 
 
@@ -346,12 +348,24 @@ def run_run_stats(spark: SparkSession, root: str) -> DataFrame:
 def run_dead_letter_records(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
     decoded = decoded_payloads(t["feed_payloads"], t["feed_sources"])
-    return payload_failures(decoded, t["feed_payloads"])
+    # The new dead letters, as appended to a dead-letter table of this run.
+    return write_table(payload_failures(decoded, t["feed_payloads"]), "dead-letters")
 
 
 def run_replay_runs(spark: SparkSession, root: str, run_ids: list[str] | None = None, from_stage: str = "parse") -> DataFrame:
     t = _tables(spark, root)
-    out, _ = replay_runs(t["feed_payloads"], t["feed_runs"], t["feed_sources"], t["allowlist_entries"], t["ip_networks"], run_ids, from_stage)
+    out, report = replay_runs(t["feed_payloads"], t["feed_runs"], t["feed_sources"], t["allowlist_entries"], t["ip_networks"], run_ids, from_stage)
+    out = stage_cut(out)
+    # The report lists every chosen run with its new run id and whether a payload was stored;
+    # runs with a payload get a new run record.
+    report = write_table(report, "replay-report")
+    write_table(
+        report.where("has_payload").select(
+            F.col("new_run_id").alias("run_id"), "source_id", F.lit("SUCCESS").alias("state"),
+            F.current_timestamp().alias("started_at"), F.col("original_run_id").alias("replay_of"),
+        ),
+        "replay-runs",
+    )
     return out
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ioclake.tables import read, scratch_dir, stage_cut
+from ioclake.tables import read, scratch_dir, stage_cut, write_table
 
 ARCHIVED_SCHEMA = "payload_id bigint, path string, original_bytes bigint"
 
@@ -121,5 +121,7 @@ def run_archive_payloads(spark: SparkSession, root: str) -> DataFrame:
 def run_read_archived_payloads(spark: SparkSession, root: str) -> DataFrame:
     target = scratch_dir(spark, "archive")
     stage_cut(archive_payloads(read(spark, root, "feed_payloads"), target))
-    rows, _ = read_archive(spark, target)
+    rows, errors = read_archive(spark, target)
+    # Objects that fail to open are reported in a table of their own.
+    write_table(errors, "archive-errors")
     return rows

@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from ioclake.functions.text import py_strip
 from ioclake.sources.payloads import decompress_payloads
-from ioclake.tables import broadcast_if_small, read
+from ioclake.tables import broadcast_if_small, read, stage_cut
 
 # Line boundaries of Python's str.splitlines().
 LINE_BREAKS = "\r\n|[\n\r\x0b\x0c\x1c\x1d\x1e\x85\u2028\u2029]"
@@ -331,13 +331,28 @@ def _decoded(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     return decoded_payloads(read(spark, root, "feed_payloads"), sources), sources
 
 
+def _dead_letter(spark: SparkSession, root: str, decoded: DataFrame, parser: str) -> None:
+    """Write the dead letters of one parser's payloads (bad encoding, bad JSON) to a new table."""
+    from ioclake.plans.ingest import payload_failures
+    from ioclake.tables import write_table
+
+    payloads = read(spark, root, "feed_payloads")
+    # HTTP-level failures are not this parser's; only decoding and JSON errors are passed on.
+    failed = payload_failures(decoded.where(F.col("parser") == parser), payloads.where(F.lit(False)))
+    write_table(failed, f"dead-letters-{parser}")
+
+
 def run_parse_csv_feeds(spark: SparkSession, root: str) -> DataFrame:
     d, _ = _decoded(spark, root)
+    d = stage_cut(d, keep_partitioning=True)
+    _dead_letter(spark, root, d, "csv")
     return parse_csv(d)
 
 
 def run_parse_json_feeds(spark: SparkSession, root: str) -> DataFrame:
     d, sources = _decoded(spark, root)
+    d = stage_cut(d, keep_partitioning=True)
+    _dead_letter(spark, root, d, "json")
     return json_records(d, distinct_root_paths(sources)).select("payload_id", "record_seq", "record")
 
 

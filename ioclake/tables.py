@@ -124,3 +124,11 @@ def stage_cut(df: DataFrame, keep_partitioning: bool = False) -> DataFrame:
     path = scratch_dir(spark, "stage")
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def write_table(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` as a new Parquet table under the shared checkpoint folder and return it read back."""
+    spark = df.sparkSession
+    path = scratch_dir(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
