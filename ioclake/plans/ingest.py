@@ -79,7 +79,9 @@ def parse_records(decoded: DataFrame, root_paths: list[str | None]) -> DataFrame
     # One payload may carry tens of thousands of records; spreading records by
     # (payload_id, record_seq) keeps a large feed from becoming one straggler
     # task in the CPU-heavy normalize and enrich stages that follow.
-    return records.join(meta, "payload_id").repartition("payload_id", "record_seq")
+    # An explicit count: normalization is CPU-bound, so partitions must not be merged by bytes.
+    n = int(decoded.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return records.join(meta, "payload_id").repartition(n, "payload_id", "record_seq")
 
 
 def all_records(spark: SparkSession, root: str) -> DataFrame:
@@ -212,9 +214,11 @@ def write_ingest_outputs(spark: SparkSession, result: IngestResult, out_dir: str
     """Persist a run: new snapshot folder, observations overwritten per run, dead letters, sink rows."""
     snap_path = os.path.join(out_dir, "indicators")
     result.snapshot.write.mode("errorifexists").parquet(snap_path)
+    # Clustering by run first gives one file per run instead of one per task and run; an
+    # explicit count keeps the per-run folders written by many tasks in parallel.
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     (
-        # Clustering by run first gives one file per run instead of one per task and run.
-        result.observations.repartition("feed_run_id").write.mode("overwrite")
+        result.observations.repartition(n, "feed_run_id").write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("feed_run_id")
         .parquet(os.path.join(out_dir, "observations"))

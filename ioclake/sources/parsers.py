@@ -64,9 +64,9 @@ def decoded_payloads(payloads: DataFrame, sources: DataFrame, partitions: int |
     bodies it is NULL, so the stage holds each body's bytes once and the
     original is ``coalesce(body, data)``.
     """
-    p = payloads.where(F.col("body").isNotNull())
-    # Without an explicit count, adaptive execution sizes the partitions from the data.
-    p = p.repartition(partitions, "payload_id") if partitions else p.repartition("payload_id")
+    # An explicit count: parsing is CPU-bound, so partitions must not be merged by bytes.
+    n = partitions or int(payloads.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    p = payloads.where(F.col("body").isNotNull()).repartition(n, "payload_id")
     d = decompress_payloads(with_source_config(p, sources))
     compressed = F.lower(F.col("content_encoding")).isin("gzip", "zip")
     return d.withColumn("body", F.when(compressed | F.col("data").isNull(), F.col("body")))
