@@ -3,8 +3,8 @@
 Every function maps a string Column to its canonical string, or NULL when the
 value is not valid for the type.  ``canonicalize`` dispatches on the type and
 also returns the reason for a rejection.  All ASCII work is done with built-in
-expressions; only IPv6 text and non-ASCII domain names go through the
-vectorized Python helpers, and only for the rows that need them.
+expressions; only IPv6 text and non-ASCII names go through the vectorized
+Python helpers, whose input is NULL on every other row.
 """
 
 from __future__ import annotations
