@@ -142,7 +142,7 @@ def _dispatch(t: Column, s: Column, python: bool = True) -> Column:
     """Canonical form of an already stripped value ``s`` of type ``t`` (NULL when invalid).
 
     With ``python=False`` the expression has no Python helper and is only
-    right for ASCII values of types other than ipv6 (see ``needs_python``).
+    right for ASCII values of types other than ipv6.
     """
     ipv6 = canonical_ipv6(F.when(t == "ipv6", s)) if python else F.lit(None).cast("string")
     return (
