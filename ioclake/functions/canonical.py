@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ioclake.functions.pyhelpers import idna_domain_udf, ipv6_canonical_udf, unicode_lower_udf
+from ioclake.functions.pyhelpers import idna_ascii_udf, ipv6_canonical_udf, unicode_lower_udf
 from ioclake.functions.text import col_of, py_strip, refang
 
 # The twelve indicator types.
@@ -67,12 +67,11 @@ def canonical_ipv6(v: Column | str) -> Column:
 
 
 def _domain_after_refang(d: Column, python: bool = True) -> Column:
-    ascii_out = F.regexp_replace(F.lower(d), r"\.+$", "")
-    ascii_ok = F.when(ascii_out.rlike(DOMAIN_RE), ascii_out)
-    if not python:
-        return ascii_ok
-    non_ascii = ~_is_ascii(d)
-    return F.when(non_ascii, idna_domain_udf(F.when(non_ascii, d))).otherwise(ascii_ok)
+    name = F.regexp_replace(F.lower(d), r"\.+$", "")
+    if python:
+        non_ascii = ~_is_ascii(d)
+        name = F.when(non_ascii, idna_ascii_udf(F.when(non_ascii, name))).otherwise(name)
+    return F.when(name.rlike(DOMAIN_RE), name)
 
 
 def canonical_domain(v: Column | str, strip: bool = True, python: bool = True) -> Column:

@@ -192,10 +192,9 @@ def tlp_leak_audit(observations: DataFrame, sinks: DataFrame) -> DataFrame:
     obs = observations.select(
         "obs_id", "indicator_id", F.col("tlp").alias("obs_tlp"), tlp_rank("tlp").alias("obs_rank")
     ).where(F.col("obs_rank").isNotNull())
-    leaks = obs.join(eff, "indicator_id").where(F.col("eff_rank") > F.col("obs_rank"))
-    allowed = sink_rank_grid(sinks)
-    allowed = broadcast_if_small(allowed)
-    j = leaks.join(allowed, leaks.obs_rank == allowed.rank)
+    stricter = obs.join(eff, "indicator_id").where(F.col("eff_rank") > F.col("obs_rank"))
+    allowed = broadcast_if_small(sink_rank_grid(sinks))
+    j = stricter.join(allowed, stricter.obs_rank == allowed["rank"]).where(F.col("eff_rank") > F.col("max_rank"))
     return j.select("obs_id", "sink_id", "indicator_id", "obs_tlp", "effective_tlp")
 
 
@@ -203,7 +202,7 @@ def sink_rank_grid(sinks: DataFrame) -> DataFrame:
     """One row per (enabled sink, rank it may receive): turns 'rank <= limit' into an equi-join key."""
     ranks = F.array(*[F.lit(i) for i in range(len(TLP_LEVELS))])
     s = sinks.where(F.col("enabled")).select("sink_id", "kind", tlp_rank("max_tlp").alias("max_rank"))
-    return s.select("sink_id", "kind", F.explode(F.filter(ranks, lambda r: r <= F.col("max_rank"))).alias("rank"))
+    return s.select("sink_id", "kind", "max_rank", F.explode(F.filter(ranks, lambda r: r <= F.col("max_rank"))).alias("rank"))
 
 
 def mark_seen(batch: DataFrame, indicators: DataFrame) -> DataFrame:
@@ -460,5 +459,5 @@ SELECT r.obs_id, s.sink_id, r.indicator_id, r.tlp AS obs_tlp,
          AS effective_tlp
 FROM ranked r JOIN eff e ON e.indicator_id = r.indicator_id
 JOIN sinks s ON s.enabled AND r.rk <= {TLP_RANK_SQL.format(col="s.max_tlp")}
-WHERE r.rk IS NOT NULL AND e.erk > r.rk
+WHERE r.rk IS NOT NULL AND e.erk > {TLP_RANK_SQL.format(col="s.max_tlp")}
 """

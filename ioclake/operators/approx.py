@@ -1,37 +1,28 @@
-"""Approximate dashboards: distinct counts, quantiles, heavy hitters and a Bloom filter."""
+"""Approximate dashboards: distinct counts, quantiles, heavy hitters and a membership hint."""
 
 from __future__ import annotations
 
-import math
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ioclake.operators.analytics import mark_seen, month_of
 from ioclake.tables import read
 
-EXACT_BELOW = 1000
-
-
-def approx_distinct_indicators(observations: DataFrame, lg_k: int = 14) -> DataFrame:
+def approx_distinct_indicators(observations: DataFrame, lg_k: int = 14, exact_up_to: int = 1000) -> DataFrame:
     """Estimated distinct indicators per (source, month).
 
     A mergeable HLL sketch per group (about 0.8% standard error at lg_k=14)
-    answers large groups; groups whose estimate is small are recounted exactly
-    over their own rows only, so small groups are exact.  Repeated rows never
+    answers large groups; groups with an estimate of at most ``exact_up_to`` are
+    recounted exactly over their own rows only.  Repeated rows never
     change either answer.
     """
     obs = observations.select("source_id", month_of("observed_at").alias("month"), "indicator_id")
     est = obs.groupBy("source_id", "month").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("indicator_id", lg_k)).alias("estimate")
     )
-    small = est.where(F.col("estimate") <= EXACT_BELOW).select("source_id", "month")
-    # One row per small group: bounded by the number of (source, month) pairs.
+    small = est.where(F.col("estimate") <= exact_up_to).select("source_id", "month")
     exact = (
-        obs.join(F.broadcast(small), ["source_id", "month"], "left_semi")
+        obs.join(small, ["source_id", "month"], "left_semi")
         .groupBy("source_id", "month")
         .agg(F.count_distinct("indicator_id").alias("exact"))
     )
@@ -70,52 +61,12 @@ def approx_heavy_indicators(observations: DataFrame, share: float = 0.01) -> Dat
     return j.where(F.col("estimate") > F.col("n") * share).select("indicator_id", "estimate")
 
 
-def _bloom_positions(h1: F.Column, h2: F.Column, m: int, k: int) -> F.Column:
-    a, b = F.pmod(h1, F.lit(m)), F.pmod(h2, F.lit(m))
-    return F.array(*[F.pmod(a + F.lit(i) * b, F.lit(m)) for i in range(k)])
+def seen_hint(batch: DataFrame, store: DataFrame) -> DataFrame:
+    """Whether each sighting's indicator is stored.
 
-
-def approx_seen_filter(
-    batch: DataFrame, store: DataFrame, fpp: float = 0.005, max_bytes: int = 64 * 1024 * 1024
-) -> DataFrame:
-    """Bloom-filter hint whether each sighting's indicator is stored: no misses, few false alarms.
-
-    The filter is sized from the exact store count (so its size is proven
-    before anything is broadcast), built with a distributed bit_or per
-    64-bit word, broadcast once and probed with vectorized numpy.  If the
-    filter would exceed ``max_bytes`` the exact join is used instead.
+    A join answers this exactly; Spark filters its larger side at run time where that pays.
     """
-    spark = batch.sparkSession
-    ids = store.select(F.col("id").alias("k"))
-    n = max(ids.count(), 1)
-    m = max(64, int(math.ceil(-n * math.log(fpp) / (math.log(2) ** 2))))
-    m = ((m + 63) // 64) * 64
-    k = max(1, int(round(m / n * math.log(2))))
-    if m // 8 > max_bytes:
-        return mark_seen(batch, store).select("obs_id", F.col("seen").alias("maybe_seen"))
-    words_n = m // 64
-    pos = ids.select(F.explode(_bloom_positions(F.xxhash64("k"), F.hash("k").cast("long"), m, k)).alias("p"))
-    words = pos.groupBy((F.col("p") / 64).cast("long").alias("w")).agg(
-        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("p") % 64).cast("int"))).alias("bits")
-    )
-    bitset = np.zeros(words_n, dtype=np.int64)
-    for r in words.toLocalIterator():
-        bitset[r.w] = r.bits
-    bc = spark.sparkContext.broadcast(bitset)
-
-    @F.pandas_udf(T.BooleanType())
-    def probe(h1: pd.Series, h2: pd.Series) -> pd.Series:
-        bits = bc.value
-        a = np.mod(h1.to_numpy(dtype=np.int64), m)
-        b = np.mod(h2.to_numpy(dtype=np.int64), m)
-        ok = np.ones(len(a), dtype=bool)
-        for i in range(k):
-            p = np.mod(a + i * b, m)
-            word = bits[p // 64]
-            ok &= ((word >> (p % 64)) & 1).astype(bool)
-        return pd.Series(ok)
-
-    return batch.select("obs_id", probe(F.xxhash64("indicator_id"), F.hash("indicator_id").cast("long")).alias("maybe_seen"))
+    return mark_seen(batch, store).select("obs_id", F.col("seen").alias("maybe_seen"))
 
 
 # ---------------------------------------------------------------- table jobs
@@ -134,4 +85,4 @@ def run_approx_heavy_indicators(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_approx_seen_filter(spark: SparkSession, root: str) -> DataFrame:
-    return approx_seen_filter(read(spark, root, "observations"), read(spark, root, "indicators"))
+    return seen_hint(read(spark, root, "observations"), read(spark, root, "indicators"))

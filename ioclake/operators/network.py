@@ -214,7 +214,7 @@ def screen_urls(urls: DataFrame, resolutions: DataFrame, allow_http: bool = Fals
 
     res = resolutions.select(F.lower("host").alias("host"), "address")
     # An IP-literal host is its own address.
-    literal = u.select("host", F.col("host").alias("address")).where(F.col("host").rlike(r"^[0-9.]+$|:"))
+    literal = u.select("host", F.col("host").alias("address")).where(ip_bits(F.col("host")).isNotNull())
     addrs = res.unionByName(literal).withColumn("_bits", ip_bits(F.col("address"))).withColumn(
         "_ver", ip_version(F.col("address"))
     )

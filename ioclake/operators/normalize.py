@@ -183,7 +183,7 @@ def map_validity(
         if name is None:
             return F.lit(None).cast("timestamp")
         t = py_strip(variant_text(F.try_element_at(m, F.lit(name))))
-        iso = F.regexp_replace(t, "Z$", "+00:00")
+        iso = F.regexp_replace(F.regexp_replace(t, "Z$", "+00:00"), r"(\.\d{6})\d+", "$1")
         return F.coalesce(
             F.try_to_timestamp(t, F.lit("yyyy-MM-dd HH:mm:ss")),
             F.when(iso.rlike(r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,6})?)?([+-]\d{2}:?\d{2})?$"), iso.try_cast("timestamp")),

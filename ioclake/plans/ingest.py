@@ -32,6 +32,7 @@ from ioclake.sources.parsers import (
     parse_csv,
     strict_text,
     text_feed_lines,
+    with_json_document,
 )
 from ioclake.sources.payloads import dead_letter_rows, fetch_outcomes
 from ioclake.tables import read, scratch_dir, stage_cut, write_table
@@ -108,10 +109,10 @@ def payload_failures(decoded: DataFrame, payloads: DataFrame) -> DataFrame:
         F.concat(F.lit("HTTP "), F.coalesce(F.col("http_status").cast("string"), F.lit("?")), F.lit(" from upstream")).alias("error_msg"),
         F.lit(None).cast("string").alias("traceback"),
     )
-    d = strict_text(decoded.where(F.col("http_status") == 200))
+    d = with_json_document(strict_text(decoded).join(perm, "payload_id", "left_anti"))
     strict = F.col("parser").isin("csv", "json", "ndjson")
     decode_err = F.col("error").isNotNull() | (strict & ~F.col("decode_ok"))
-    json_err = (F.col("parser") == "json") & F.col("decode_ok") & F.try_parse_json(F.col("text")).isNull()
+    json_err = (F.col("parser") == "json") & F.col("decode_ok") & ~F.col("parse_ok")
     bad = d.where(decode_err | json_err).select(
         "payload_id", "run_id", "source_id", F.coalesce("body", "data").alias("body"),
         F.when(decode_err, F.lit("decode")).otherwise(F.lit("parse")).alias("reason"),
@@ -210,6 +211,20 @@ def run_counters(runs: DataFrame, payloads: DataFrame, result_normalized: DataFr
     )
 
 
+def finished_runs(counters: DataFrame) -> DataFrame:
+    """Run records with their counters and final state.
+
+    A run with dead letters is PARTIAL when some of its records came through
+    and FAILED when none did; every other run is a SUCCESS.
+    """
+    state = F.when(F.col("dead_letters") == 0, "SUCCESS").when(F.col("records_out") > 0, "PARTIAL").otherwise("FAILED")
+    return counters.withColumn("state", state).withColumn("finished_at", F.current_timestamp())
+
+
+def runs_of(payloads: DataFrame) -> DataFrame:
+    return payloads.select("run_id", "source_id").distinct()
+
+
 def write_ingest_outputs(spark: SparkSession, result: IngestResult, out_dir: str, sinks: DataFrame | None = None) -> DataFrame:
     """Persist a run: new snapshot folder, observations overwritten per run, dead letters, sink rows."""
     snap_path = os.path.join(out_dir, "indicators")
@@ -265,7 +280,7 @@ def replay_runs(
     kept = enriched.where(F.col("drop_reason").isNull())
     out = kept.join(chosen.select(F.col("original_run_id").alias("run_id"), "new_run_id"), "run_id").select(
         F.col("run_id").alias("original_run_id"), "new_run_id", "source_id", "payload_id", "record_seq",
-        F.col("id").alias("indicator_id"), "type", "value",
+        F.col("id").alias("indicator_id"), "type", "value", "fetched_at", "tlp", "confidence", "raw",
     )
     stored = p.select(F.col("run_id").alias("original_run_id")).distinct().withColumn("has_payload", F.lit(True))
     report = chosen.join(stored, "original_run_id", "left").select(
@@ -315,19 +330,31 @@ def run_ingest_feeds(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
     result = ingest(t["feed_payloads"], t["feed_sources"], t["indicators"], t["allowlist_entries"], t["ip_networks"])
     out = scratch_dir(spark, "ingest")
-    return write_ingest_outputs(spark, result, out, t["sinks"]).select(*INDICATOR_COLUMNS)
+    snapshot = write_ingest_outputs(spark, result, out, t["sinks"])
+    payloads = t["feed_payloads"].join(t["feed_sources"].where("enabled").select("source_id"), "source_id", "left_semi")
+    write_runs(payloads, result, os.path.join(out, "feed_runs"), spark.read.parquet(os.path.join(out, "dead_letters")))
+    return snapshot.select(*INDICATOR_COLUMNS)
 
 
-def run_to_observations(spark: SparkSession, root: str) -> DataFrame:
-    t = _tables(spark, root)
-    result = ingest(t["feed_payloads"], t["feed_sources"], t["indicators"], t["allowlist_entries"], t["ip_networks"])
-    return result.observations
+def write_runs(payloads: DataFrame, result: IngestResult, path: str, dead_letters: DataFrame) -> DataFrame:
+    """Write the record of every run of an ingest: counters, rejects, drops by reason and final state."""
+    finished_runs(run_counters(runs_of(payloads), payloads, result.normalized, result.enriched, dead_letters)).write.parquet(path)
+    return payloads.sparkSession.read.parquet(path)
 
 
-def run_enrich_chain(spark: SparkSession, root: str) -> DataFrame:
+def all_enriched(spark: SparkSession, root: str) -> DataFrame:
+    """Sightings of every stored payload after their sources' enrichers."""
     t = _tables(spark, root)
     sightings = stage_cut(normalize_records(all_records(spark, root))).where(F.col("reason").isNull())
-    e = stage_cut(enrich_chain(sightings, t["allowlist_entries"], t["ip_networks"]))
+    return stage_cut(enrich_chain(sightings, t["allowlist_entries"], t["ip_networks"]))
+
+
+def run_to_observations(spark: SparkSession, root: str) -> DataFrame:
+    return to_observations(all_enriched(spark, root).where(F.col("drop_reason").isNull()))
+
+
+def run_enrich_chain(spark: SparkSession, root: str) -> DataFrame:
+    e = all_enriched(spark, root)
     # Drops per run and reason, beside the enriched rows.
     write_table(e.where(F.col("drop_reason").isNotNull()).groupBy("run_id", "drop_reason").count(), "enrich-drops")
     return e.select("payload_id", "record_seq", "value", "id", "tags", "drop_reason")
@@ -345,7 +372,7 @@ def run_refang_enrich(spark: SparkSession, root: str) -> DataFrame:
 def run_run_stats(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
     normalized = stage_cut(normalize_records(all_records(spark, root)))
-    enriched = enrich_chain(normalized.where(F.col("reason").isNull()), t["allowlist_entries"], t["ip_networks"])
+    enriched = stage_cut(enrich_chain(normalized.where(F.col("reason").isNull()), t["allowlist_entries"], t["ip_networks"]))
     return run_counters(t["feed_runs"], t["feed_payloads"], normalized, enriched, t["dead_letters"])
 
 
@@ -360,6 +387,8 @@ def run_replay_runs(spark: SparkSession, root: str, run_ids: list[str] | None =
     t = _tables(spark, root)
     out, report = replay_runs(t["feed_payloads"], t["feed_runs"], t["feed_sources"], t["allowlist_entries"], t["ip_networks"], run_ids, from_stage)
     out = stage_cut(out)
+    replayed = out.withColumnsRenamed({"indicator_id": "id", "new_run_id": "run_id"})
+    write_table(to_observations(replayed), "replay-observations")
     # The report lists every chosen run with its new run id and whether a payload was stored;
     # runs with a payload get a new run record.
     report = write_table(report, "replay-report")
@@ -370,7 +399,7 @@ def run_replay_runs(spark: SparkSession, root: str, run_ids: list[str] | None =
         ),
         "replay-runs",
     )
-    return out
+    return out.drop("fetched_at", "tlp", "confidence", "raw")
 
 
 BACKFILL_SINCE = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)
@@ -380,7 +409,11 @@ def run_backfill_source(spark: SparkSession, root: str, source_id: str | None =
     t = _tables(spark, root)
     if source_id is None:
         source_id = t["feed_sources"].agg(F.min("source_id")).first()[0]
-    snap, _, _ = backfill_source(
+    snapshot, sources, run = backfill_source(
         t["feed_payloads"], t["feed_sources"], t["indicators"], t["allowlist_entries"], t["ip_networks"], source_id, since
     )
-    return snap
+    snapshot = write_table(snapshot, "backfill-indicators")
+    # The cursor is cleared once the snapshot exists, so a failed backfill can start again.
+    write_table(sources, "backfill-sources")
+    write_table(run, "backfill-runs")
+    return snapshot

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import csv
 import io
+import json
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -148,6 +149,8 @@ def quote_transitions_udf(lines: pd.Series, delims: pd.Series) -> pd.DataFrame:
 
 @F.pandas_udf(T.ArrayType(T.StringType()))
 def csv_cells_udf(records: pd.Series, delims: pd.Series) -> pd.Series:
+    # One unclosed quote can make the rest of a feed a single cell.
+    csv.field_size_limit(2**31 - 1)
     out = []
     for rec, d in zip(records, delims):
         if rec is None:
@@ -225,6 +228,9 @@ def parse_csv(decoded: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------------- json
 
+# Spark's variant holds documents of up to 128 MiB in a binary form that may be longer than the text.
+VARIANT_BYTES = 48 << 20
+
 
 def _path_schema(path: str) -> str:
     keys = path.split(".")
@@ -238,15 +244,39 @@ def _variant_path(path: str) -> str:
     return "$" + "".join("['" + k.replace("\\", "\\\\").replace("'", "\\'") + "']" for k in path.split("."))
 
 
-def json_records(decoded: DataFrame, root_paths: list[str | None]) -> DataFrame:
+def _long_json_records(text: str, root_path: str | None) -> list[str] | None:
+    """Objects under ``root_path`` as compact JSON, or None when the text is no JSON document."""
+    try:
+        node = json.loads(text)
+    except (ValueError, RecursionError):
+        return None
+    for key in root_path.split(".") if root_path else []:
+        node = node.get(key) if isinstance(node, dict) else None
+    found = node if isinstance(node, list) else [node]
+    return [json.dumps(r, ensure_ascii=False, separators=(",", ":")) for r in found if isinstance(r, dict)]
+
+
+@F.pandas_udf(T.ArrayType(T.StringType()))
+def long_json_records_udf(texts: pd.Series, root_paths: pd.Series) -> pd.Series:
+    return pd.Series([None if t is None else _long_json_records(t, p) for t, p in zip(texts, root_paths)], dtype=object)
+
+
+def with_json_document(df: DataFrame, variant_bytes: int = VARIANT_BYTES) -> DataFrame:
+    """Add ``_doc`` (the parsed text), ``_long`` (records of texts too long for a variant) and ``parse_ok``."""
+    too_long = F.octet_length("text") > variant_bytes
+    d = df.withColumn("_doc", F.when(~too_long, F.try_parse_json(F.col("text"))))
+    d = d.withColumn("_long", F.when(too_long, long_json_records_udf(F.when(too_long, F.col("text")), F.col("root_path"))))
+    return d.withColumn("parse_ok", F.col("decode_ok") & (F.col("_doc").isNotNull() | F.col("_long").isNotNull()))
+
+
+def json_records(decoded: DataFrame, root_paths: list[str | None], variant_bytes: int = VARIANT_BYTES) -> DataFrame:
     """Records of JSON bodies under each source's dotted root path.
 
     ``root_paths`` lists the distinct paths in the source settings (a
     configuration-sized list); each becomes one branch of the plan.
     """
     d = strict_text(decoded.where(F.col("parser") == "json"))
-    doc = F.try_parse_json(F.col("text"))
-    d = d.withColumn("_doc", doc).withColumn("parse_ok", F.col("decode_ok") & F.col("_doc").isNotNull())
+    d = with_json_document(d, variant_bytes)
     node_text, node_var = F.col("text"), F.col("_doc")
     rp = F.col("root_path")
     text_expr, var_expr = None, None
@@ -272,7 +302,8 @@ def json_records(decoded: DataFrame, root_paths: list[str | None]) -> DataFrame:
     objs = F.filter(pairs, lambda e: F.schema_of_variant(e["v"]).startswith("OBJECT")).getField("t")
     one = F.from_json(F.concat(F.lit("["), F.col("_nt"), F.lit("]")), "array<string>")
     records = (
-        F.when(kind.startswith("ARRAY"), objs)
+        F.when(F.col("_long").isNotNull(), F.col("_long"))
+        .when(kind.startswith("ARRAY"), objs)
         .when(kind.startswith("OBJECT"), one)
         .otherwise(F.array().cast("array<string>"))
     )
@@ -306,18 +337,18 @@ def parse_paged(decoded: DataFrame, root_paths: list[str | None]) -> DataFrame:
     paged = decoded.where(F.col("root_path") == "items")
     recs = json_records(paged, root_paths)
     cursor = strict_text(paged).select(
-        "payload_id", F.get_json_object(F.col("text"), "$.next_cursor").alias("next_cursor")
+        "payload_id", "confidence_default", F.get_json_object(F.col("text"), "$.next_cursor").alias("next_cursor")
     )
     m = F.from_json(F.col("record"), "map<string,variant>")
     otype = F.lower(F.try_variant_get(F.try_element_at(m, F.lit("observable_type")), "$", "string"))
-    score, _ = resolve_confidence_value(F.try_element_at(m, F.lit("score")), F.lit(50))
+    score, _ = resolve_confidence_value(F.try_element_at(m, F.lit("score")), F.coalesce("confidence_default", F.lit(50)))
     r = recs.join(cursor, "payload_id")
     return r.select(
         "payload_id",
         "record_seq",
         F.when(otype == "ip", F.lit("ipv4")).otherwise(otype).alias("observable_type"),
         F.try_variant_get(F.try_element_at(m, F.lit("value")), "$", "string").alias("value"),
-        score.cast("int").alias("score"),
+        score.try_cast("int").alias("score"),
         F.from_json(F.col("record"), "struct<tags:array<string>>").getField("tags").alias("tags"),
         "next_cursor",
     )

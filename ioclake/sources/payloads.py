@@ -55,7 +55,8 @@ def _open_body(encoding: str | None, member: str | None, body: bytes | None) ->
             if name not in names:
                 return None, "missing_member"
             return zf.read(name), None
-        except (zipfile.BadZipFile, OSError, EOFError, ValueError, zlib.error):
+        except (zipfile.BadZipFile, OSError, EOFError, ValueError, RuntimeError, zlib.error):
+            # Encrypted members raise RuntimeError, unknown compression its NotImplementedError.
             return None, "bad_zip"
     return body, None
 

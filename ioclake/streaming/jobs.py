@@ -95,7 +95,13 @@ RUN_SCHEMA = T.StructType(
 
 
 def read_stream(spark: SparkSession, folder: str, schema: T.StructType, glob: str = "*.parquet", max_files: int = 1) -> DataFrame:
-    """Parquet files under ``folder`` matching ``glob`` as a stream, a few files per batch."""
+    """Parquet files under ``folder`` matching ``glob`` as a stream, a few files per batch.
+
+    A table that is itself a folder of part files is followed in that folder.
+    """
+    fs, table = _fs(spark, f"{folder}/{glob}")
+    if "*" not in glob and fs.exists(table) and fs.getFileStatus(table).isDirectory():
+        folder, glob = f"{folder}/{glob}", "*.parquet"
     return (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", max_files)

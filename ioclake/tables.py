@@ -35,6 +35,7 @@ def configure(spark: SparkSession) -> SparkSession:
     # Python's dict keeps the last value of a repeated key; maps built from
     # feed records follow the same rule.
     spark.conf.set("spark.sql.mapKeyDedupPolicy", "LAST_WIN")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spark
 
 
