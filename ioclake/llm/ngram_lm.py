@@ -24,11 +24,11 @@ from ioclake.llm.text_bytes import MULTIPLIER, mix, text_slices, word_hashes
 from ioclake.tables import read, scratch_dir
 
 END = mix(np.array([7], np.uint64))[0]  # ends every text and stands before its first word
-BUFFERED_TOKENS = 3_000_000
+BUFFERED_TOKENS = 2_000_000
 SHARD_BYTES = 16 << 20
 FREQUENT_SHARE = 0.002
 SAMPLE_TEXTS = 2000
-SCORED_BYTES = 6 << 20
+SCORED_BYTES = 4 << 20
 
 #: What is summed for each word: its count, the words before it, and as a first word its tokens and its pairs seen once, twice and more often.
 FACTS = ("count", "before", "tokens", "once", "twice", "more")
