@@ -36,6 +36,8 @@ def configure(spark: SparkSession) -> SparkSession:
     # feed records follow the same rule.
     spark.conf.set("spark.sql.mapKeyDedupPolicy", "LAST_WIN")
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    # Rows with long texts or bodies reach Python in small batches, so its workers stay small.
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
     return spark
 
 
