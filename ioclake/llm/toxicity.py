@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from ioclake.llm.sampling import in_fold, sampled_texts
 from ioclake.tables import read
 
-TEXTS_PER_LABEL = 3000
+TEXTS_PER_LABEL = 1000
 THRESHOLD = 0.7
 LEAST_STEM, LONGEST_STEM = 4, 10
 LEAST_PLACES = 8
