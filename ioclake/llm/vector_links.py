@@ -189,7 +189,7 @@ def vector_links(table: DataFrame, id_column: str, vector_column: str, cosine: f
         return table.select(own_id, F.lit(0).cast("long").alias("n_links"), own_id.alias("component_id"), F.lit(True).alias("kept"))
     distinct = write_table(vectors.groupBy(node).agg(F.count("*").alias("weight"), F.first("vector").alias("vector"), F.min("id").alias("least")), "vectors")
     sample = distinct.orderBy(F.xxhash64("node")).limit(SAMPLE_VECTORS).select("vector").toArrow()["vector"].combine_chunks()
-    lists = int(np.clip(2 ** round(np.log2(np.sqrt(number) / 2)), 1, MOST_LISTS))
+    lists = int(np.clip(2 ** round(np.log2(2 * np.sqrt(number))), 1, MOST_LISTS))  # many small lists: fewer comparisons, as safe
     quantizer = fit_quantizer(matrix(sample, dimension), lists, cosine)
 
     assigned = write_table(distinct.select("node", "weight", "vector").mapInArrow(assign_lists(quantizer, dimension), ASSIGNED), "assigned-vectors")
