@@ -1,8 +1,8 @@
 """Near-duplicate embeddings by inverted lists and product quantisation.
 
 Centroids of a bounded sample divide the vectors into lists.  Each vector stays
-in its own list and also visits every list in which a vector that links with it
-is likely to lie.  Inside a list, residents are residual codes: one code for
+in its own list and also visits the lists in which a vector that links with it
+is likely to lie; of two lists, only one sends its vectors to the other.  Inside a list, residents are residual codes: one code for
 each subspace.  A visitor looks up its distances to all codes once, sums them
 for every resident, and adds the resident's own coding error as a bound.  Only
 pairs that may still reach the threshold are compared exactly.
@@ -32,7 +32,7 @@ CODES = 128
 SUBSPACE = 8
 BLOCK_VECTORS = 2000
 VISITORS = 256
-CERTAINTY = 3.0  # standard deviations
+CERTAINTY = 3.2  # standard deviations
 
 
 class Quantizer(NamedTuple):
@@ -45,12 +45,16 @@ class Quantizer(NamedTuple):
 
         A partner at the threshold lies in a random direction from x.  Its list is
         another one only if that direction outweighs x's own preference; lists for which
-        this takes more than ``CERTAINTY`` standard deviations are not visited.
+        this takes more than ``CERTAINTY`` standard deviations are not visited.  Of two
+        lists, the lower visits the higher if their sum is even, else the higher the
+        lower, so vectors of different lists meet once.
         """
         near = x @ self.centroids.T
         own = near.argmax(1)
         between = np.sqrt(np.maximum(0, 2 - 2 * self.centroids @ self.centroids.T))
-        return own, near[np.arange(len(x)), own][:, None] - near <= self.margin * between[own]
+        close = near[np.arange(len(x)), own][:, None] - near <= self.margin * between[own]
+        home, other = own[:, None], np.arange(len(self.centroids))
+        return own, close & ((home == other) | ((home < other) == ((home + other) % 2 == 0)))
 
     def encode(self, x: np.ndarray, own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Codes of the residuals and the length of what they leave out."""
@@ -120,9 +124,6 @@ class Residents:
         self.node, self.weight = (np.asarray(table[c]) for c in ("node", "weight"))
         self.vector = matrix(table["vector"].chunk(0), dimension)
         self.codes, self.error = quantizer.encode(self.vector, np.full(len(self.node), at))
-        self.visits = np.zeros((len(self.node), len(quantizer.centroids)), bool)
-        lists = table["visits"].chunk(0)
-        self.visits[np.repeat(np.arange(len(self.node)), np.diff(np.asarray(lists.offsets))), np.asarray(lists.flatten())] = True
         self.group = np.arange(len(self.node))
 
 
@@ -138,10 +139,11 @@ def search_lists(quantizer: Quantizer, dimension: int, cosine: float):
             exact = [np.einsum("ij,ij->i", vector[p[:, 0]], block.vector[p[:, 1]]) for p in np.array_split(pairs, len(pairs) // 50_000 + 1)]
             pairs = pairs[(np.concatenate(exact) >= cosine) & (node[pairs[:, 0]] != block.node[pairs[:, 1]])]
             visitor, resident = pairs[:, 0], pairs[:, 1]
-            # A resident that does not visit the visitor's list meets it only here, and counts it here.
-            unmet = (own[visitor] != at) & ~block.visits[resident, own[visitor]]
-            for v, r in zip(visitor[unmet], resident[unmet]):
-                yield int(block.node[r]), int(node[v]), int(weight[v])
+            # Residents do not visit the lists that their visitors come from, and count those visitors here.
+            guest = own[visitor] != at
+            met = np.bincount(resident[guest], weight[visitor[guest]], len(block.node))
+            for r in np.flatnonzero(met):
+                yield int(block.node[r]), int(block.node[r]), int(met[r])
             starts = np.flatnonzero(np.diff(visitor, prepend=-1))
             for v, found in zip(visitor[starts], np.split(resident, starts[1:]) if len(starts) else []):
                 groups = np.unique(block.group[found])
@@ -179,7 +181,7 @@ def vector_links(table: DataFrame, id_column: str, vector_column: str, cosine: f
     themselves are kept.  Null and zero vectors, vectors with a null or
     non-finite component and those of an unusual dimension link with nothing.
     Links found are exact; a link at the very threshold is missed with a
-    probability of about one in a thousand, a closer one less often.
+    probability below one in a thousand, a closer one less often.
     """
     spark = table.sparkSession
     node = F.xxhash64("vector").alias("node")
@@ -197,10 +199,8 @@ def vector_links(table: DataFrame, id_column: str, vector_column: str, cosine: f
     blocks = F.broadcast(blocks)  # one row for each list, MOST_LISTS at most
     residents = assigned.withColumn("list", F.col("own")).join(blocks, "list").withColumn("block", F.pmod("node", "blocks").cast("int"))
     visitors = assigned.withColumn("list", F.explode("visits")).join(blocks, "list").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    columns = ["list", "block", "visitor", "node", "weight", "own", "vector", "visits"]
-    meeting = residents.withColumn("visitor", F.lit(False)).select(columns).union(
-        visitors.withColumn("visitor", F.lit(True)).withColumn("visits", F.array().cast("array<int>")).select(columns)
-    )
+    columns = ["list", "block", "visitor", "node", "weight", "own", "vector"]
+    meeting = residents.withColumn("visitor", F.lit(False)).select(columns).union(visitors.withColumn("visitor", F.lit(True)).select(columns))
     meeting = meeting.repartition("list", "block").sortWithinPartitions("list", "block", "visitor")
     found = write_table(meeting.mapInArrow(search_lists(quantizer, dimension, cosine), "a long, b long, links long"), "vector-links")
 
