@@ -75,7 +75,6 @@ def checkpoint_base(spark: SparkSession) -> str:
         import tempfile
 
         base = tempfile.mkdtemp(prefix="ioclake-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", base)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(base)
     return base
@@ -94,7 +93,6 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     """Use the configured checkpoint folder; set ``fallback`` only when none is set."""
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
-        spark.conf.set("spark.checkpoint.dir", fallback)
         spark.sparkContext.setCheckpointDir(fallback)
         base = fallback
     elif not spark.sparkContext.getCheckpointDir():
