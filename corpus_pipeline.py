@@ -31,8 +31,8 @@ def drop_without_language(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies."""
-    return one_of_each_group(docs)
+    """One document of each group of near copies: four fifths of their runs of five words are the same."""
+    return one_of_each_group(docs, words=5, percent=80)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

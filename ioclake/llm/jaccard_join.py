@@ -7,15 +7,16 @@ bound for all documents in it.  An R-tree over the points finds the pairs that
 may overlap enough; their sets decide.
 
 The trees work on bounded blocks of documents.  Rows with equal sets are one
-node.  Sets that agree in at least one of ``BANDS`` signatures of ``BAND``
-smallest hashes are brought together: sets at the default threshold of 0.85 miss
-each other in all of them with a probability below one in ten million, and more
-similar ones less often.  A large collection of them is dealt into blocks, and
+node.  Sets that agree in at least one signature of ``BAND`` smallest hashes are
+brought together.  There are as many signatures as it takes for sets at the
+threshold to miss each other in all of them with a probability of at most
+``MISSED``; more similar ones do so less often.  A large collection of them is dealt into blocks, and
 every pair of blocks is searched.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,7 +30,8 @@ from ioclake.tables import read, write_table
 
 SHINGLE_WORDS = 4
 PERCENT = 85
-BANDS, BAND = 22, 4
+BAND = 4
+MISSED = 1e-7
 GROUPS = 64
 LEAF, FANOUT = 16, 8
 BLOCK_SETS = 1000
@@ -43,14 +45,20 @@ def set_ids(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.where(size > 0, ids, np.uint64(0)).view(np.int64)
 
 
-def band_signatures(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """``BANDS`` hashes for each row, each of the smallest values of its shingles under ``BAND`` hash functions."""
+def bands_for(percent: int) -> int:
+    """How many signatures bring sets with this overlap together."""
+    apart = 1 - (percent / 100) ** BAND
+    return math.ceil(math.log(MISSED) / math.log(apart)) if apart > 0 else 1
+
+
+def band_signatures(shingles: np.ndarray, bounds: np.ndarray, bands: int) -> np.ndarray:
+    """``bands`` hashes for each row, each of the smallest values of its shingles under ``BAND`` hash functions."""
     full = np.flatnonzero(np.diff(bounds) > 0)
-    out = np.zeros((len(bounds) - 1, BANDS), np.uint64)
+    out = np.zeros((len(bounds) - 1, bands), np.uint64)
     if not len(full):
         return out.view(np.int64)
     starts = bounds[:-1][full]
-    for band in range(BANDS):
+    for band in range(bands):
         value = np.full(len(full), band, np.uint64)
         for k in range(BAND):
             seed = mix(np.array([band * BAND + k + 1], np.uint64))
@@ -61,8 +69,9 @@ def band_signatures(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return out.view(np.int64)
 
 
-def describe_sets(docs: DataFrame, words: int) -> DataFrame:
+def describe_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """For each row: doc_id, a hash of its text, the size and id of its set, and its signatures."""
+    number = bands_for(percent)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -70,8 +79,8 @@ def describe_sets(docs: DataFrame, words: int) -> DataFrame:
             for data, offsets in text_slices(batch.column(2)):
                 shingles, bounds = shingle_hashes(*word_hashes(data, offsets), words)
                 rows = len(bounds) - 1
-                bands = band_signatures(shingles, bounds)
-                ends = pa.array(np.arange(rows + 1) * BANDS, pa.int32())
+                bands = band_signatures(shingles, bounds, number)
+                ends = pa.array(np.arange(rows + 1) * number, pa.int32())
                 yield pa.record_batch(
                     [*(c.slice(first, rows) for c in batch.columns[:2]), pa.array(np.diff(bounds)), pa.array(set_ids(shingles, bounds)), pa.ListArray.from_arrays(ends, pa.array(bands.ravel()))],
                     ["doc_id", "text_key", "n_shingles", "set_id", "bands"],
@@ -190,7 +199,7 @@ def jaccard_groups(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = P
     the same for all rows of a group and null without a word; unlike
     component_id it tells groups apart when several texts have the same doc_id.
     """
-    sets = write_table(describe_sets(docs, words), "shingle-sets")
+    sets = write_table(describe_sets(docs, words, percent), "shingle-sets")
     distinct = sets.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"))
     keys = distinct.select("set_id", F.posexplode("bands").alias("band", "signature"))
     # A signature's sets meet at its smallest one; signatures of one set fall away.
@@ -219,9 +228,9 @@ def jaccard_groups(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = P
     return named.select("doc_id", "text_key", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "group")
 
 
-def one_of_each_group(docs: DataFrame) -> DataFrame:
+def one_of_each_group(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
     """The row with the smallest doc_id of each group, with all its columns, and all rows without a word."""
-    groups = write_table(jaccard_groups(docs), "groups")
+    groups = write_table(jaccard_groups(docs, words, percent), "groups")
     first = F.min(F.struct("doc_id", "text_key")).alias("first")
     chosen = groups.where("group is not null").groupBy("group").agg(first).select("first.*")
     chosen = chosen.union(groups.where("group is null").select("doc_id", "text_key")).distinct()

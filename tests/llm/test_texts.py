@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from ioclake.llm import bpe, jaccard_join, language_id, ngram_lm, packing, secret_scan, toxicity
 
 ODD = [
@@ -115,6 +116,14 @@ def test_large_groups_are_searched_in_blocks(spark, monkeypatch):
     assert {r.component_id for r in jaccard_join.jaccard_groups(docs).collect()} == {0}
 
 
+def test_a_copy_with_a_fifth_appended_is_dropped(spark):
+    base = [f"w{k}" for k in range(200)]
+    texts = [" ".join(base), " ".join([*base, *(f"more{k}" for k in range(40))]), " ".join([*base, *(f"other{k}" for k in range(60))])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert sorted(r.doc_id for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()) == [0, 2]
+    assert [jaccard_join.bands_for(p) for p in (80, 85, 100)] == [31, 22, 1]
+
+
 def test_word_pair_scores(spark, odd):
     learned = ["the cat sat", "the cat ran", "the dog sat", None]
     corpus = ngram_lm.fit_model(spark.createDataFrame([(t,) for t in learned], "text string"))
