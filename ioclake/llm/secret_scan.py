@@ -2,21 +2,24 @@
 
 Candidates of the network are all runs of 16 or more key characters.  It sees the candidate and the text around it as character classes:
 convolution, the largest response in the
-candidate and outside it, then a logistic output.  It is trained in numpy on
-candidates from a bounded sample of the texts; those that a pattern confirms
-are the positive findings.  The threshold is the highest one that keeps the
+candidate and outside it, then a logistic output.  It is trained in numpy.  The
+positive findings are secrets that a pattern confirms, disguised so that none
+does any longer: under another name or none, and spelled in another alphabet.
+They come from all texts, however rare they are; the candidates that no pattern
+touches come from a bounded sample of the texts.  The threshold is the highest one that keeps the
 wanted recall on findings that were held back, and never below even odds.
 """
 
 from __future__ import annotations
 
+import random
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ioclake.tables import read
@@ -29,12 +32,14 @@ RUN = re.compile("[A-Za-z0-9+/_=-]{16,}")
 KINDS = ("assign", "access", "hex", "network")
 
 TRAINING_TEXTS = 20_000
-TRAINING_CANDIDATES = 6000
+TRAINING_FINDINGS, TRAINING_OTHERS = 4000, 6000
 LEAST_FINDINGS = 20
 RECALL = 0.98
 WINDOW, AROUND = 64, 20
 FILTERS, WIDTH = 24, 5
 CLASSES = 12
+DIGITS, SMALL, CAPITAL = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+ALPHABETS = (DIGITS + CAPITAL[:6], DIGITS + SMALL, DIGITS + CAPITAL, DIGITS + SMALL + CAPITAL)
 
 
 class Span(NamedTuple):
@@ -155,12 +160,16 @@ def train(codes: np.ndarray, inside: np.ndarray, labels: np.ndarray, epochs: int
 
 
 def platt(odds: np.ndarray, truth: np.ndarray, steps: int = 50) -> tuple[float, float]:
-    """Scale and shift that make the odds' probabilities fit the findings (Newton, with a little decay)."""
+    """Scale and shift that make the odds' probabilities fit the findings (Newton, with a little decay).
+
+    Both kinds of findings weigh the same: how many were drawn of each says nothing about a candidate.
+    """
+    weight = np.where(truth, 0.5 / truth.mean(), 0.5 / (1 - truth.mean()))
     x, at = np.column_stack([odds, np.ones(len(odds))]), np.array([1.0, 0.0])
     for _ in range(steps):
         p = 1 / (1 + np.exp(-np.clip(x @ at, -30, 30)))
-        slope = x.T @ (p - truth) + 0.1 * (at - [1, 0])
-        at = at - np.clip(np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 0.1 * np.eye(2), slope), -1, 1)
+        slope = x.T @ (weight * (p - truth)) + 0.1 * (at - [1, 0])
+        at = at - np.clip(np.linalg.solve((x * (weight * p * (1 - p))[:, None]).T @ x + 0.1 * np.eye(2), slope), -1, 1)
     return max(0.05, float(at[0])), float(at[1])
 
 
@@ -169,35 +178,83 @@ def scan(text: str, net: Network | None) -> list[Span]:
     runs = runs_of(text)
     found = pattern_spans(text, runs)
     if net and runs:
-        free = [(s, e) for s, e in runs if not any(f.start < e and s < f.end for f in found)]
+        free = [(s, e) for s, e in runs if not touched(s, e, found)]
         if free:
             chance = net.probability(*windows(text, free))
             found += [Span(s, e, "network") for (s, e), p in zip(free, chance, strict=True) if p >= net.threshold]
     return sorted(found, key=lambda f: (f.start, KINDS.index(f.kind)))
 
 
-def labelled_candidates(text: str) -> Iterator[tuple[np.ndarray, np.ndarray, bool]]:
-    """Each candidate's window and whether a pattern confirms it."""
+def touched(start: int, end: int, found: list[Span]) -> bool:
+    return any(f.start < end and start < f.end for f in found)
+
+
+def disguised(text: str, secret: Span) -> tuple[str, int, int]:
+    """The surroundings of a secret with a disguised one in its place, and where that begins and ends."""
+    draw = random.Random(text[secret.start : secret.end])
+    start, name = secret.start, ""
+    if secret.kind == "assign":
+        known = ASSIGNED.match(text, secret.start, secret.end)
+        start = known.start(2)
+        if draw.random() < 0.5:
+            name = "".join(draw.choices(SMALL, k=draw.randint(3, 8))) + text[known.end(1) : start]
+    value, letters = text[start : secret.end], draw.choice(ALPHABETS)
+    spelling = {ord(c): draw.choice(letters) for c in sorted({*value}) if c.isalnum()}
+    before = text[max(0, secret.start - WINDOW) : secret.start] + name
+    return before + value.translate(spelling) + text[secret.end : secret.end + WINDOW], len(before), len(before) + len(value)
+
+
+def disguised_findings(text: str) -> Iterator[tuple[np.ndarray, np.ndarray, bool]]:
+    """The window of each confirmed secret in disguise."""
+    found = pattern_spans(text, runs_of(text))
+    assigned = [f for f in found if f.kind == "assign"]
+    for secret in assigned + [f for f in found if f.kind != "assign" and not touched(f.start, f.end, assigned)]:
+        changed, start, end = disguised(text, secret)
+        runs = runs_of(changed)
+        known = pattern_spans(changed, runs)
+        free = [(s, e) for s, e in runs if s < end and start < e and not touched(s, e, known)]
+        if free:
+            for codes, inside in zip(*windows(changed, free), strict=True):
+                yield codes, inside, True
+
+
+def other_candidates(text: str) -> Iterator[tuple[np.ndarray, np.ndarray, bool]]:
+    """The window of each candidate that no pattern touches."""
     runs = runs_of(text)
-    if runs:
-        found = pattern_spans(text, runs)
-        for (s, e), codes, inside in zip(runs, *windows(text, runs), strict=True):
-            yield codes, inside, any(f.start < e and s < f.end for f in found)
+    found = pattern_spans(text, runs)
+    free = [(s, e) for s, e in runs if not touched(s, e, found)]
+    if free:
+        for codes, inside in zip(*windows(text, free), strict=True):
+            yield codes, inside, False
 
 
-def fit_network(docs: DataFrame, texts: int = TRAINING_TEXTS, candidates: int = TRAINING_CANDIDATES) -> Network | None:
-    """Train on at most ``candidates`` findings of about ``texts`` texts, both chosen by hash."""
+def labelled_candidates(text: str) -> Iterator[tuple[np.ndarray, np.ndarray, bool]]:
+    """What the network learns from a text: windows, and whether they hold a secret."""
+    yield from disguised_findings(text)
+    yield from other_candidates(text)
+
+
+def fit_network(docs: DataFrame, texts: int = TRAINING_TEXTS, findings: int = TRAINING_FINDINGS, others: int = TRAINING_OTHERS) -> Network | None:
+    """Train on at most ``findings`` secrets of all texts and ``others`` candidates of about ``texts`` texts, chosen by hash.
+
+    None when all texts together have too few of either to learn from.
+    """
     share = min(1.0, texts / max(1, docs.count()))
-    sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20))).where("text is not null").select("text")
+    every = docs.where("text is not null").select(F.xxhash64("doc_id", "text").alias("key"), "text")
+    sample = every.where(F.pmod("key", F.lit(1 << 20)) < int(share * (1 << 20)))
+
+    def drawn(source: DataFrame, candidates: Callable[[str], Iterator[tuple[np.ndarray, np.ndarray, bool]]], most: int) -> list[Row]:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                keys, column = batch.column(0).to_pylist(), batch.column(1)
+                rows = [(k, c.tobytes(), i.tobytes(), y) for k, t in zip(keys, column, strict=True) for c, i, y in candidates(t.as_py())]
+                if rows:
+                    yield pa.record_batch([pa.array(x) for x in zip(*rows, strict=True)], ["key", "codes", "inside", "found"])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = [(c.tobytes(), i.tobytes(), y) for t in batch.column(0) for c, i, y in labelled_candidates(t.as_py())]
-            if rows:
-                yield pa.record_batch([pa.array(x) for x in zip(*rows, strict=True)], ["codes", "inside", "found"])
+        found = source.mapInArrow(run, "key long, codes binary, inside binary, found boolean")
+        return found.orderBy(F.xxhash64("key", "codes"), "codes", "inside").limit(most).collect()
 
-    found = sample.mapInArrow(run, "codes binary, inside binary, found boolean")
-    rows = found.orderBy(F.xxhash64("codes"), "codes", "inside").limit(candidates).collect()
+    rows = drawn(every, disguised_findings, findings) + drawn(sample, other_candidates, others)
     if not rows:
         return None
     codes = np.frombuffer(b"".join(r["codes"] for r in rows), np.uint8).reshape(-1, WINDOW)

@@ -170,6 +170,21 @@ def test_network_learns_what_keys_look_like():
     assert not secret_scan.scan("the unquestionabletransformation here", net)
 
 
+def test_rare_secrets_teach_the_network_others(spark):
+    # Words, paths and keys are made up for the test.
+    random.seed(8)
+    draw = lambda letters, n: "".join(random.choice(letters) for _ in range(n))
+    word = lambda: draw("aeinorstlu", random.randint(3, 9))
+    texts = [" ".join(random.choice(["/".join(word() for _ in range(6)), draw("aeinorst", 20), "=" * 30, word()]) for _ in range(40)) for _ in range(1500)]
+    for k in range(60):
+        texts[k * 20] += random.choice([" password=", " token: ", " "]) + draw("0123456789abcdef", 24) + " " + word()
+    net = secret_scan.fit_network(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), texts=300, others=1000)
+    letters = secret_scan.ALPHABETS[3]
+    hidden = [f"{word()} {word()} {draw(letters, 32)} {word()}" for _ in range(100)]
+    assert sum([s.kind for s in secret_scan.scan(t, net)] == ["network"] for t in hidden) >= 90
+    assert sum(len(secret_scan.scan(t, net)) for t in texts[1::20]) <= 5
+
+
 def test_held_out_toxicity(spark):
     random.seed(4)
     plain = [f"plain{k}" for k in range(300)]
