@@ -32,27 +32,28 @@ CODES = 128
 SUBSPACE = 8
 BLOCK_VECTORS = 2000
 VISITORS = 256
-CERTAINTY = 3.2  # standard deviations
+CERTAINTY = 3.4  # standard deviations
+SPREAD_VECTORS = 256
 
 
 class Quantizer(NamedTuple):
     centroids: np.ndarray
     books: list[np.ndarray]  # for each subspace: its codes' vectors
-    margin: float
+    reach: np.ndarray  # for each list and each other: by how much a visitor may prefer its own
 
     def lists(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each vector's own list, and a mark for every list that it visits.
 
-        A partner at the threshold lies in a random direction from x.  Its list is
-        another one only if that direction outweighs x's own preference; lists for which
-        this takes more than ``CERTAINTY`` standard deviations are not visited.  Of two
+        A partner at the threshold differs from x as vectors near x differ from each
+        other.  Its list is another one only if that difference outweighs x's own
+        preference; lists for which this takes more than ``CERTAINTY`` standard deviations
+        are not visited.  Of two
         lists, the lower visits the higher if their sum is even, else the higher the
         lower, so vectors of different lists meet once.
         """
         near = x @ self.centroids.T
         own = near.argmax(1)
-        between = np.sqrt(np.maximum(0, 2 - 2 * self.centroids @ self.centroids.T))
-        close = near[np.arange(len(x)), own][:, None] - near <= self.margin * between[own]
+        close = near[np.arange(len(x)), own][:, None] - near <= self.reach[own]
         home, other = own[:, None], np.arange(len(self.centroids))
         return own, close & ((home == other) | ((home < other) == ((home + other) % 2 == 0)))
 
@@ -93,12 +94,35 @@ def k_means(x: np.ndarray, k: int, rounds: int, unit: bool) -> np.ndarray:
     return centers
 
 
+def list_reach(sample: np.ndarray, centroids: np.ndarray, cosine: float) -> np.ndarray:
+    """How far a difference at the threshold may shift a vector's preference from each list to each other.
+
+    The spread along the line between two centroids is measured on differences
+    between sample vectors around the first one.  It is taken to be at least that
+    of differences in all directions alike, and no shift exceeds the difference's length.
+    """
+    reach = np.empty((len(centroids), len(centroids)), np.float32)
+    number = min(SPREAD_VECTORS, len(sample))
+    for k, center in enumerate(centroids):
+        around = sample[np.argpartition(-(sample @ center), number - 1)[:number]]
+        differences = around - np.roll(around, 1, axis=0)
+        length = np.linalg.norm(differences, axis=1)
+        differences = differences[length > 1e-9] / length[length > 1e-9, None]
+        lines = centroids - center
+        between = np.linalg.norm(lines, axis=1)
+        spread = between / np.sqrt(sample.shape[1])
+        if len(differences):
+            spread = np.maximum(spread, np.sqrt(((differences @ lines.T) ** 2).mean(0)))
+        reach[k] = np.minimum(CERTAINTY * spread, between)
+    return reach * np.float32(np.sqrt(1 - cosine**2) / cosine) + np.float32(1e-6)
+
+
 def fit_quantizer(sample: np.ndarray, lists: int, cosine: float) -> Quantizer:
     """Centroids and codes from a sample; ``lists`` and codes are fewer when it has fewer vectors."""
     centroids = k_means(sample, lists, 8, unit=True)
     rest = sample - centroids[(sample @ centroids.T).argmax(1)]
     books = [k_means(rest[:, s : s + SUBSPACE], CODES, 6, unit=False) for s in range(0, sample.shape[1], SUBSPACE)]
-    return Quantizer(centroids, books, CERTAINTY * np.sqrt(1 - cosine**2) / cosine / np.sqrt(sample.shape[1]))
+    return Quantizer(centroids, books, list_reach(sample, centroids, cosine))
 
 
 ASSIGNED = "node long, weight long, vector array<double>, own int, visits array<int>"

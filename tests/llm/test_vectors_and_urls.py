@@ -46,6 +46,20 @@ def test_links_equal_all_pairs(table, vectors, monkeypatch):
     assert vector_links.vector_links(table.where("false"), "vec_id", "embedding").count() == 0
 
 
+def test_links_of_vectors_that_vary_in_few_directions(spark):
+    rng = np.random.default_rng(7)
+    directions = rng.normal(size=(6, 48))
+    x = rng.normal(size=(1500, 6)) @ directions
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    aside = rng.normal(size=x.shape[:1] + (6,)) @ directions
+    aside -= (aside * x).sum(1, keepdims=True) * x
+    rows = list(enumerate(np.concatenate([x, x + 0.48 * aside / np.linalg.norm(aside, axis=1, keepdims=True)]).tolist()))
+    linked = (unit(rows) @ unit(rows).T >= 0.9).sum(1) - 1
+    found = vector_links.vector_links(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), "vec_id", "embedding").collect()
+    assert sum(r.n_links for r in found) >= 0.999 * linked.sum()
+    assert all(r.n_links <= linked[r.vec_id] for r in found)
+
+
 def test_nearest_vectors(table, vectors):
     x = unit(vectors)
     found = {}
