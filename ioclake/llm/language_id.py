@@ -4,14 +4,18 @@ Two texts are as similar as the number of character n-grams (one to three
 characters) that occur in both, divided by the root of the product of their own
 numbers: a blended-spectrum presence kernel.  Its values against a few landmark
 texts (Nystroem's approximation) are the inputs of one ridge regression for each
-language against the rest.  Texts are scored in batches by matrix products.
+language against the rest.  All of this is linear in the grams that a text has,
+so the fitted model is one weight for each gram and language.
+
+Every letter is a character of its own, in scripts of thousands of letters too.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
+import unicodedata
 from collections.abc import Iterator
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -24,7 +28,6 @@ from ioclake.tables import read
 
 TEXTS_PER_LANGUAGE = 400
 LANDMARKS_PER_LANGUAGE = 60
-ALPHABET = 96
 RIDGE = 1e-3
 BATCH_TEXTS = 256
 UNKNOWN = "und"
@@ -32,63 +35,48 @@ UNKNOWN = "und"
 LETTER = re.compile(r"[^\W\d_]")
 
 
-class Grams(NamedTuple):
-    """The landmarks' n-grams: a class for each character, a column for each gram."""
+@cache
+def letter_codes() -> np.ndarray:
+    """For each code point itself if it is a letter or a letter's mark, else 0."""
+    codes = np.arange(0x110000)
+    written = [chr(c).isalpha() or unicodedata.category(chr(c))[0] == "M" for c in range(0x40000)]
+    codes[: len(written)][~np.array(written)] = 0
+    codes[len(written) :] = 0
+    return codes
 
-    classes: np.ndarray
-    columns: list[np.ndarray]
-    size: int
 
-    def presence(self, texts: list[str]) -> np.ndarray:
-        """One row for each text with 1 for each gram in it, divided by the root of their number."""
-        found = np.zeros((len(texts), self.size + 1), np.float32)
-        for row, codes in zip(found, map(self.codes, texts), strict=True):
-            for table, gram in zip(self.columns, codes, strict=True):
-                row[table[gram]] = 1
-        found = found[:, :-1]
-        return found / np.sqrt(np.maximum(1, found.sum(1, keepdims=True)))
+def gram_codes(text: str) -> list[np.ndarray]:
+    """Numbers of the text's grams of one, two and three characters; a code point has 21 bits."""
+    one = letter_codes()[np.frombuffer(f" {text.lower()} ".encode("utf-32-le", "replace"), np.uint32)]
+    two = one[:-1] << 21 | one[1:]
+    return [one, two, two[:-1] << 21 | one[2:]]
 
-    def codes(self, text: str) -> list[np.ndarray]:
-        return gram_codes(self.classes, text)
 
+class Grams(NamedTuple):
+    """The landmarks' grams of one, two and three characters, each in order; they are numbered throughout."""
+
+    known: list[np.ndarray]
 
-def gram_codes(classes: np.ndarray, text: str) -> list[np.ndarray]:
-    """Numbers of the text's grams of one, two and three characters."""
-    raw = np.frombuffer(f" {text.lower()} ".encode("utf-32-le", "replace"), np.uint32)
-    one = classes[raw].astype(np.int32)
-    two = one[:-1] * ALPHABET + one[1:]
-    return [one, two, two[:-1] * ALPHABET + one[2:]]
+    def places(self, text: str) -> np.ndarray:
+        """The numbers of the known grams in the text, each once."""
+        found, first = [], 0
+        for known, codes in zip(self.known, gram_codes(text), strict=True):
+            at = np.minimum(np.searchsorted(known, codes), len(known) - 1)
+            found.append(at[known[at] == codes] + first)
+            first += len(known)
+        there = np.zeros(first, bool)
+        there[np.concatenate(found)] = True
+        return np.flatnonzero(there)
 
 
 def collect_grams(landmarks: list[str]) -> Grams:
-    """Classes for the landmarks' most frequent letters and columns for all their grams.
-
-    Class 0 is every character that is no letter; the last class every rarer letter.
-    """
-    letters = Counter(c for t in landmarks for c in t.lower() if c.isalpha())
-    classes = np.zeros(0x110000, np.uint8)
-    for code in range(0x80, 0x30000):
-        if chr(code).isalpha():
-            classes[code] = ALPHABET - 1
-    classes[[*range(97, 123)]] = ALPHABET - 1
-    for k, (letter, _) in enumerate(letters.most_common(ALPHABET - 2)):
-        classes[ord(letter)] = k + 1
-    codes = [gram_codes(classes, t) for t in landmarks]
-    columns, size = [], 0
-    for n in range(3):
-        grams = np.unique(np.concatenate([c[n] for c in codes]))
-        table = np.full(ALPHABET ** (n + 1), -1, np.int32)
-        table[grams] = np.arange(size, size + len(grams))
-        columns.append(table)
-        size += len(grams)
-    return Grams(classes, columns, size)
+    return Grams([np.unique(np.concatenate(c)) for c in zip(*map(gram_codes, landmarks), strict=True)])
 
 
 class LanguageModel(NamedTuple):
     languages: list[str]
     grams: Grams | None
-    landmarks: np.ndarray
-    weights: np.ndarray
+    weights: np.ndarray  # for each gram and language
 
     def predict(self, texts: list[str | None]) -> list[tuple[str, float]]:
         """Language and score of each text; ``und`` and 0 without a letter or without a model."""
@@ -96,8 +84,8 @@ class LanguageModel(NamedTuple):
         rows = [k for k, t in enumerate(texts) if t and LETTER.search(t)]
         if not self.languages or not rows:
             return out
-        kernel = self.grams.presence([texts[k] for k in rows]) @ self.landmarks.T
-        fitted = kernel @ self.weights
+        places = [self.grams.places(texts[k]) for k in rows]
+        fitted = np.stack([self.weights[p].sum(0) / np.sqrt(max(1, len(p))) for p in places])
         best = fitted.argmax(1)
         for k, b, f in zip(rows, best, fitted, strict=True):
             # A least-squares fit of +1 and -1 estimates twice the probability less 1.
@@ -110,17 +98,30 @@ def fit_languages(texts: list[tuple[str, str]]) -> LanguageModel:
     texts = [(t, y) for t, y in texts if LETTER.search(t)]
     languages = sorted({y for _, y in texts})
     if not languages:
-        return LanguageModel([], None, np.zeros((0, 0)), np.zeros((0, 0)))
+        return LanguageModel([], None, np.zeros((0, 0)))
     chosen = [t for y in languages for t in [t for t, z in texts if z == y][:LANDMARKS_PER_LANGUAGE]]
     grams = collect_grams(chosen)
-    landmarks = grams.presence(chosen)
-    kernel = np.vstack([grams.presence([t for t, _ in texts[k : k + BATCH_TEXTS]]) @ landmarks.T for k in range(0, len(texts), BATCH_TEXTS)]).astype(float)
-    among = (landmarks @ landmarks.T).astype(float)
+    landmarks = [grams.places(t) for t in chosen]
+    sizes = np.array([len(p) for p in landmarks])
+    held, starts = np.concatenate(landmarks), np.cumsum(sizes) - sizes
+    there = np.zeros(sum(map(len, grams.known)), np.int32)
+
+    def similarity(places: np.ndarray) -> np.ndarray:
+        there[places] = 1
+        common = np.add.reduceat(there[held], starts)
+        there[places] = 0
+        return common / np.sqrt(max(1, len(places)) * sizes)
+
+    kernel = np.stack([similarity(grams.places(t)) for t, _ in texts])
+    among = np.stack([similarity(p) for p in landmarks])
     target = np.array([[1.0 if y == z else -1.0 for z in languages] for _, y in texts])
     share = np.array([1 / sum(z == y for _, z in texts) for _, y in texts]) * len(texts) / len(languages)
     left = (kernel * share[:, None]).T @ kernel + RIDGE * len(texts) * among + 1e-6 * np.eye(len(among))
     weights = np.linalg.solve(left, (kernel * share[:, None]).T @ target)
-    return LanguageModel(languages, grams, landmarks, weights.astype(np.float32))
+    of_grams = np.zeros((len(there), len(languages)))
+    for places, weight in zip(landmarks, weights, strict=True):
+        of_grams[places] += weight / np.sqrt(len(places))
+    return LanguageModel(languages, grams, of_grams)
 
 
 def fit_language_id(docs: DataFrame, per_language: int = TEXTS_PER_LANGUAGE) -> LanguageModel:

@@ -220,6 +220,17 @@ def test_languages(spark):
     assert language_id.fit_languages([]).predict(["text"]) == [("und", 0.0)]
 
 
+def test_languages_that_differ_in_rare_letters():
+    # Made-up languages: the same hundred frequent characters, and five hundred others of their own.
+    random.seed(9)
+    frequent = [chr(0x4E00 + k) for k in range(100)]
+    own = {y: [chr(0x5000 + 0x400 * n + k) for k in range(500)] for n, y in enumerate(("aa", "bb"))}
+    make = lambda y: "".join(random.choice(random.choice((frequent, own[y]))) for _ in range(60))
+    model = language_id.fit_languages([(make(y), y) for y in own for _ in range(200)])
+    asked = [y for y in own for _ in range(100)]
+    assert sum(found == y for (found, _), y in zip(model.predict([make(y) for y in asked]), asked, strict=True)) >= 196
+
+
 def test_digest_of_ids(spark):
     ids = spark.createDataFrame([([5, 6],)], "ids array<int>")
     joined = ids.select(F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256)).first()[0]
