@@ -14,6 +14,7 @@ meet every block; the best of all blocks are the result.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -109,25 +110,35 @@ def search_blocks(dimension: int, number: int):
     return run
 
 
-def nearest_vectors(table: DataFrame, queries: DataFrame, id_column: str, vector_column: str, number: int = NEAREST) -> DataFrame:
-    """The ``number`` rows of ``table`` with the largest cosine to each row of ``queries``.
+FOUND = "query_id long, node long, id long, score double"
 
-    Returns query_id, rank (from 1), the id and the score; ties go to the smaller
-    id.  Rows that share the query's id are its own and no candidates.  Null and
-    zero vectors, vectors with a null or non-finite component and those of an
-    unusual dimension neither ask nor answer.
-    """
-    stored, size, dimension = comparable_vectors(table, id_column, vector_column)
-    asked, _, _ = comparable_vectors(queries, id_column, vector_column)
-    asked = asked.where(F.size("vector") == dimension).withColumn("node", F.xxhash64("vector")).dropDuplicates(["id", "node"])
-    blocks, parts = -(-size // BLOCK_ROWS) or 1, -(-asked.count() // QUERY_ROWS) or 1
+
+def candidates_of_dimension(stored: DataFrame, size: int, asked: DataFrame, questions: int, dimension: int, number: int) -> DataFrame:
+    """The nearest of each block of ``stored`` to each row of ``asked``, all of one dimension."""
+    blocks, parts = -(-size // BLOCK_ROWS), -(-questions // QUERY_ROWS)
     spread = lambda n, seed: F.pmod(F.xxhash64("id", "vector", F.lit(seed)), F.lit(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     columns = ["block", "part", "query", "id", "node", "vector"]
     rows = stored.withColumn("node", F.lit(0).cast("long")).withColumn("query", F.lit(False)).withColumn("block", spread(blocks, 1)).withColumn("part", every(parts))
     asking = asked.withColumn("query", F.lit(True)).withColumn("part", spread(parts, 2)).withColumn("block", every(blocks))
     meeting = rows.select(columns).union(asking.select(columns)).repartition(blocks * parts, "block", "part").sortWithinPartitions("block", "part", "query")
-    found = meeting.mapInArrow(search_blocks(dimension, number), "query_id long, node long, id long, score double")
+    return meeting.mapInArrow(search_blocks(dimension, number), FOUND)
+
+
+def nearest_vectors(table: DataFrame, queries: DataFrame, id_column: str, vector_column: str, number: int = NEAREST) -> DataFrame:
+    """The ``number`` rows of ``table`` with the largest cosine to each row of ``queries``.
+
+    Returns query_id, rank (from 1), the id and the score; ties go to the smaller
+    id.  Rows that share the query's id are its own and no candidates.  Null and
+    zero vectors and vectors with a null or non-finite component neither ask nor
+    answer; others are answered by those of their own dimension.
+    """
+    stored, sizes = comparable_vectors(table, id_column, vector_column)
+    asked, asking = comparable_vectors(queries, id_column, vector_column)
+    asked = asked.withColumn("node", F.xxhash64("vector")).dropDuplicates(["id", "node"])
+    of = lambda rows, dimension: rows.where(F.size("vector") == dimension)
+    found = [candidates_of_dimension(of(stored, d), sizes[d], of(asked, d), asking[d], d, number) for d in sizes if d in asking]
+    found = reduce(DataFrame.union, found) if found else table.sparkSession.createDataFrame([], FOUND)
     order = Window.partitionBy("query_id", "node").orderBy(F.desc("score"), "id")
     ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= number)
     return ranked.select("query_id", "rank", F.col("id").alias(id_column), "score")

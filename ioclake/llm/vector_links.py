@@ -14,6 +14,7 @@ so no task holds a whole group of copies.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -198,22 +199,8 @@ def search_lists(quantizer: Quantizer, dimension: int, cosine: float):
     return run
 
 
-def vector_links(table: DataFrame, id_column: str, vector_column: str, cosine: float = COSINE) -> DataFrame:
-    """For each row: n_links (other rows with a cosine of at least ``cosine``), component_id and kept.
-
-    ``component_id`` is the smallest id that links reach; rows that have it
-    themselves are kept.  Null and zero vectors, vectors with a null or
-    non-finite component and those of an unusual dimension link with nothing.
-    Links found are exact; a link at the very threshold is missed with a
-    probability below one in a thousand, a closer one less often.
-    """
-    spark = table.sparkSession
-    node = F.xxhash64("vector").alias("node")
-    vectors, number, dimension = comparable_vectors(table, id_column, vector_column)
-    own_id, vector = F.col(id_column).cast("long").alias(id_column), F.col(vector_column).cast("array<double>").alias("vector")
-    if not number:
-        return table.select(own_id, F.lit(0).cast("long").alias("n_links"), own_id.alias("component_id"), F.lit(True).alias("kept"))
-    distinct = write_table(vectors.groupBy(node).agg(F.count("*").alias("weight"), F.first("vector").alias("vector"), F.min("id").alias("least")), "vectors")
+def links_of_dimension(distinct: DataFrame, number: int, dimension: int, cosine: float) -> DataFrame:
+    """For each of the distinct vectors (node, weight, vector, least), all of one dimension: node, n_links and component_id."""
     sample = distinct.orderBy(F.xxhash64("node")).limit(SAMPLE_VECTORS).select("vector").toArrow()["vector"].combine_chunks()
     lists = int(np.clip(2 ** round(np.log2(2 * np.sqrt(number))), 1, MOST_LISTS))  # many small lists: fewer comparisons, as safe
     quantizer = fit_quantizer(matrix(sample, dimension), lists, cosine)
@@ -233,7 +220,27 @@ def vector_links(table: DataFrame, id_column: str, vector_column: str, cosine: f
     members = distinct.select("node", "weight", "least").join(groups, "node", "left").join(counts, "node", "left")
     members = members.withColumn("component", F.coalesce("component", "node"))
     least = members.groupBy("component").agg(F.min("least").alias("component_id"))
-    known = members.join(least, "component").select("node", (F.coalesce("links", F.lit(0)) + F.col("weight") - 1).alias("n_links"), "component_id")
+    return members.join(least, "component").select("node", (F.coalesce("links", F.lit(0)) + F.col("weight") - 1).alias("n_links"), "component_id")
+
+
+def vector_links(table: DataFrame, id_column: str, vector_column: str, cosine: float = COSINE) -> DataFrame:
+    """For each row: n_links (other rows with a cosine of at least ``cosine``), component_id and kept.
+
+    ``component_id`` is the smallest id that links reach; rows that have it
+    themselves are kept.  Null and zero vectors and vectors with a null or
+    non-finite component link with nothing, others with those of their own dimension.
+    Links found are exact; a link at the very threshold is missed with a
+    probability below one in a thousand, a closer one less often.
+    """
+    node = F.xxhash64("vector").alias("node")
+    vectors, numbers = comparable_vectors(table, id_column, vector_column)
+    own_id = F.col(id_column).cast("long").alias(id_column)
+    numbers = {dimension: number for dimension, number in numbers.items() if number > 1}
+    if not numbers:
+        return table.select(own_id, F.lit(0).cast("long").alias("n_links"), own_id.alias("component_id"), F.lit(True).alias("kept"))
+    distinct = write_table(vectors.groupBy(node).agg(F.count("*").alias("weight"), F.first("vector").alias("vector"), F.min("id").alias("least")), "vectors")
+    found = [links_of_dimension(distinct.where(F.size("vector") == dimension), number, dimension, cosine) for dimension, number in numbers.items()]
+    known = reduce(DataFrame.union, found)
     rows = table.select(own_id, node_of(vector_column).alias("node"))
     rows = rows.join(known, "node", "left").select(id_column, F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component_id", id_column).alias("component_id"))
     return rows.withColumn("kept", F.col(id_column).eqNullSafe(F.col("component_id")))

@@ -14,18 +14,15 @@ def comparable(vector: Column) -> Column:
     return F.coalesce(sound & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def comparable_vectors(table: DataFrame, id_column: str, vector_column: str) -> tuple[DataFrame, int, int]:
-    """Rows (``id``, ``vector`` of doubles) that can be compared, their number and their dimension.
+def comparable_vectors(table: DataFrame, id_column: str, vector_column: str) -> tuple[DataFrame, dict[int, int]]:
+    """Rows (``id``, ``vector`` of doubles) that can be compared, and how many there are of each dimension.
 
-    The most frequent dimension counts; vectors of another one take no part.
+    Only vectors of the same dimension can be compared with each other.
     """
     rows = table.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).cast("array<double>").alias("vector"))
     rows = rows.where(comparable(F.col("vector")))
-    size = F.size("vector").alias("dimension")
-    most = rows.groupBy(size).count().orderBy(F.desc("count"), "dimension").first()
-    if not most:
-        return rows, 0, 0
-    return rows.where(F.size("vector") == most["dimension"]), most["count"], most["dimension"]
+    sizes = rows.groupBy(F.size("vector").alias("dimension")).agg(F.count("*").alias("number")).collect()
+    return rows, {r["dimension"]: r["number"] for r in sorted(sizes)}
 
 
 def matrix(column: pa.Array, dimension: int) -> np.ndarray:

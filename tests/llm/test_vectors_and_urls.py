@@ -76,6 +76,17 @@ def test_nearest_vectors(table, vectors):
     assert hits >= 0.9 * 5 * len(found)
 
 
+def test_vectors_of_two_lengths_are_each_compared(spark):
+    rng = np.random.default_rng(8)
+    rows = [(k, v) for k, v in enumerate(rng.normal(size=(30, 12)).tolist() + rng.normal(size=(8, 7)).tolist())]
+    rows += [(100, rows[0][1]), (101, rows[31][1]), (102, rows[31][1])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = {r.vec_id: (r.n_links, r.component_id) for r in vector_links.vector_links(table, "vec_id", "embedding", cosine=0.99).collect()}
+    assert found == {k: (0, k) for k in range(38)} | {0: (1, 0), 100: (1, 0), 31: (2, 31), 101: (2, 31), 102: (2, 31)}
+    near = hash_forest.nearest_vectors(table, table.where("vec_id in (0, 31)"), "vec_id", "embedding", 2).orderBy("query_id", "rank").collect()
+    assert [(r.query_id, r.vec_id) for r in near][0] == (0, 100) and [(r.query_id, r.vec_id) for r in near][2:] == [(31, 101), (31, 102)]
+
+
 def test_few_vectors_are_all_found(table):
     few = table.where("vec_id < 3")
     found = hash_forest.nearest_vectors(few, few, "vec_id", "embedding").collect()
