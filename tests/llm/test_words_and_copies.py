@@ -6,6 +6,7 @@ import re
 from collections import Counter, defaultdict
 
 import duckdb
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -116,7 +117,7 @@ def plain_collocations(rows, longest, min_count, top):
             yield lang, rank, phrase.decode(), -a, left, right, n, -score
 
 
-@pytest.mark.parametrize("longest", [2, 3, 4])
+@pytest.mark.parametrize("longest", [2, 3])
 def test_collocations_equal_plain_counts(spark, monkeypatch, longest):
     random.seed(3)
     vocabulary = [*"abcdefgh", "É", "日本", "🎉", "x-y", " "]
@@ -134,18 +135,28 @@ def test_collocations_equal_plain_counts(spark, monkeypatch, longest):
 def test_full_tries_spill_without_loss(monkeypatch):
     random.seed(4)
     rows = [(random.choice("xy"), " ".join(f"w{int(random.paretovariate(0.6)) % 500}" for _ in range(random.randrange(400)))) for _ in range(60)]
-    whole = Counter()
-    for lang, text in rows:
-        words = text.split()
-        whole.update((lang, " ".join(words[k : k + size])) for size in (1, 2, 3) for k in range(len(words) - size + 1))
-        whole[lang, ""] += len(words)
-    for name, value in (("MOST_SEQUENCES", 900), ("MOST_WORDS", 300), ("RUN_SEQUENCES", 150)):
-        monkeypatch.setattr(collocations, name, value)
-    monkeypatch.setattr(collocations.PhraseTrie.__init__, "__defaults__", (20,))
-    merged, runs = Counter(), 0
-    for run in collocations.count_in_task(rows, 3):
-        assert run == sorted(run)
-        runs += 1
-        for lang, phrase, count in run:
-            merged[lang, phrase] += count
-    assert merged == +whole and runs > 10
+    ended = [(lang, text + "\n") for lang, text in rows]
+    batches = [pa.record_batch([*map(pa.array, zip(*ended[k : k + 5], strict=True))], ["lang", "text"]) for k in range(0, 60, 5)]
+    for words, phrases in ((100_000, 900), (300, 100_000)):
+        for name, value in (("MOST_PHRASES", phrases), ("MOST_WORDS", words), ("TABLE_PHRASES", 20), ("SLICE_TOKENS", 170)):
+            monkeypatch.setattr(collocations, name, value)
+        for size in (1, 2, 3):
+            whole, merged = Counter(), Counter()
+            for lang, text in rows:
+                w = text.split()
+                whole.update((lang, " ".join(w[k : k + size])) for k in range(len(w) - size + 1))
+            for run in collocations.count_in_task(iter(batches), size, None):
+                found = list(zip(*run.to_pydict().values(), strict=True))
+                assert [p.split() for _, p, _ in found] == sorted(p.split() for _, p, _ in found)
+                for lang, phrase, count in found:
+                    merged[lang, phrase] += count
+            assert merged == whole
+
+
+def test_rare_parts_rule_a_phrase_out(spark):
+    shorter = spark.createDataFrame([("x", "a b"), ("x", "b c"), ("y", "é 🎉")], "lang string, phrase string")
+    bitmap = collocations.phrase_bitmap(shorter)
+    for lang, text, n in (("x", "a b c d \n a b c", 2), ("y", "a b c", 0), ("x", "b c a b \n c", 0)):
+        trie = collocations.PhraseTrie(lang, 3, bitmap)
+        trie.add(pa.array(text.split(" ")))
+        assert sum(sum(t.values()) for t in trie.tables.values()) == n
