@@ -65,7 +65,7 @@ def near_words(words: DataFrame) -> DataFrame:
     verified = F.levenshtein(F.col("a.word"), F.col("b.word"), 1) == 1
     shortest = F.least(F.char_length("a.word"), F.char_length("b.word")) == F.col("a.shorter")
     pairs = left.join(right, [*same, F.col("a.word") < F.col("b.word"), shortest, verified])
-    pairs = pairs.select(F.col("a.word").alias("word"), F.col("a.n").alias("n"), F.col("b.word").alias("near"), F.col("b.n").alias("near_n")).distinct()
+    pairs = write_table(pairs.select(F.col("a.word").alias("word"), F.col("a.n").alias("n"), F.col("b.word").alias("near"), F.col("b.n").alias("near_n")).distinct(), "near-words")
     return pairs.select("word", "near", "near_n").union(pairs.select("near", "word", "n"))
 
 
