@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -32,6 +33,9 @@ BATCH_ROWS = 2000
 # The split that byte-level vocabularies of this kind are defined with.
 BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Longer white space would need more of a stack than the split's look-ahead has.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{100000,}")
+
 PACKED = "doc_id long, piece int, start long, length long, ids binary, sequence_id long, offset long"
 
 
@@ -44,6 +48,20 @@ def byte_level_encoding(definition: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("file", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
+def encode(encoding: tiktoken.Encoding, text: str) -> np.ndarray:
+    """Token ids of a whole text, special tokens included."""
+    parts, at = [], 0
+    for space in LONG_SPACE.finditer(text):
+        # As the split has it, the last character belongs to a word behind the white space.
+        end = space.end()
+        if end < len(text) and not text.startswith(tuple(encoding.special_tokens_set), end):
+            end -= 1
+        parts.append(encoding.encode_to_numpy(text[at : space.start()], allowed_special="all"))
+        parts.append(encoding._encode_single_piece(text[space.start() : end]))
+        at = end
+    return np.concatenate([*parts, encoding.encode_to_numpy(text[at:], allowed_special="all")])
+
+
 class Piece(NamedTuple):
     doc_id: int | None
     number: int
@@ -129,7 +147,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, tokens: int = SEQUENCE_
         def pieces() -> Iterator[Piece]:
             for batch in batches:
                 for doc_id, text in zip(batch.column(0), batch.column(1), strict=True):
-                    ids = encoding.encode_to_numpy(text.as_py() or "", allowed_special="all")
+                    ids = encode(encoding, text.as_py() or "")
                     yield from cut(doc_id.as_py(), np.append(ids, END_OF_DOCUMENT).astype("<u4"), tokens)
 
         rows: list[tuple] = []

@@ -14,7 +14,9 @@ from __future__ import annotations
 
 import random
 import re
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -178,15 +180,18 @@ def scan(text: str, net: Network | None) -> list[Span]:
     runs = runs_of(text)
     found = pattern_spans(text, runs)
     if net and runs:
-        free = [(s, e) for s, e in runs if not touched(s, e, found)]
+        free = untouched(runs, found)
         if free:
             chance = net.probability(*windows(text, free))
             found += [Span(s, e, "network") for (s, e), p in zip(free, chance, strict=True) if p >= net.threshold]
     return sorted(found, key=lambda f: (f.start, KINDS.index(f.kind)))
 
 
-def touched(start: int, end: int, found: list[Span]) -> bool:
-    return any(f.start < end and start < f.end for f in found)
+def untouched(spans: list[tuple[int, int]], found: list[Span]) -> list[tuple[int, int]]:
+    """The (start, end) pairs that overlap none of the spans in ``found``."""
+    found = sorted(found, key=lambda f: f.start)
+    begins, reach = [f.start for f in found], [-1, *accumulate((f.end for f in found), max)]
+    return [(s, e) for s, e in spans if reach[bisect_left(begins, e)] <= s]
 
 
 def disguised(text: str, secret: Span) -> tuple[str, int, int]:
@@ -208,11 +213,12 @@ def disguised_findings(text: str) -> Iterator[tuple[np.ndarray, np.ndarray, bool
     """The window of each confirmed secret in disguise."""
     found = pattern_spans(text, runs_of(text))
     assigned = [f for f in found if f.kind == "assign"]
-    for secret in assigned + [f for f in found if f.kind != "assign" and not touched(f.start, f.end, assigned)]:
+    alone = {*untouched([(f.start, f.end) for f in found if f.kind != "assign"], assigned)}
+    for secret in assigned + [f for f in found if f.kind != "assign" and (f.start, f.end) in alone]:
         changed, start, end = disguised(text, secret)
         runs = runs_of(changed)
         known = pattern_spans(changed, runs)
-        free = [(s, e) for s, e in runs if s < end and start < e and not touched(s, e, known)]
+        free = untouched([(s, e) for s, e in runs if s < end and start < e], known)
         if free:
             for codes, inside in zip(*windows(changed, free), strict=True):
                 yield codes, inside, True
@@ -222,7 +228,7 @@ def other_candidates(text: str) -> Iterator[tuple[np.ndarray, np.ndarray, bool]]
     """The window of each candidate that no pattern touches."""
     runs = runs_of(text)
     found = pattern_spans(text, runs)
-    free = [(s, e) for s, e in runs if not touched(s, e, found)]
+    free = untouched(runs, found)
     if free:
         for codes, inside in zip(*windows(text, free), strict=True):
             yield codes, inside, False

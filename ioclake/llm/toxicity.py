@@ -16,8 +16,10 @@ from __future__ import annotations
 
 import math
 import pickle
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
 import ahocorasick
 import numpy as np
@@ -89,11 +91,12 @@ class Lexicon:
         found = list(self.automaton.iter(folded))
         if not found:
             return 0.0
-        spared = [(end - size + 1, end) for end, (size, _, exempt) in found if exempt]
+        spared = sorted((end - size + 1, end) for end, (size, _, exempt) in found if exempt)
+        begins, reach = [a for a, _ in spared], [-1, *accumulate((b for _, b in spared), max)]
         best: dict[int, float] = {}
         for end, (size, weight, _) in found:
             start = end - size + 1
-            if weight and not any(a <= start and end <= b for a, b in spared):
+            if weight and reach[bisect_right(begins, start)] < end:
                 best[start] = max(best.get(start, 0.0), weight)
         return sum(best.values()) / max(1, len(folded.split()))
 
