@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from ioclake.functions.ids import uuid5
 from ioclake.operators.enrich import enrich_chain
 from ioclake.operators.normalize import SILENT_REASONS, normalize_records
+from ioclake.operators.runs import run_outcomes
 from ioclake.operators.store import INDICATOR_COLUMNS, consolidate_new, upsert_snapshot
 from ioclake.sources.extract import extract_text_indicators
 from ioclake.sources.parsers import (
@@ -38,6 +39,9 @@ from ioclake.sources.payloads import dead_letter_rows, fetch_outcomes
 from ioclake.tables import read, scratch_dir, stage_cut, write_table
 
 STAGES = ("parse", "normalize", "enrich", "persist")
+# What each stage reads; parsing reads the stored payloads.
+STAGE_INPUTS = {"normalize": "records", "enrich": "normalized", "persist": "enriched"}
+RECORDS_A_FILE = 100_000
 # Write order of sightings: the first write fixes severity and TLP, the last one the tags.
 WRITE_ORDER = ["fetched_at", "source_id", "payload_id", "record_seq"]
 
@@ -92,11 +96,22 @@ def all_records(spark: SparkSession, root: str) -> DataFrame:
     return stage_cut(parse_records(decoded, distinct_root_paths(sources)))
 
 
-def derive_sightings(decoded: DataFrame, sources: DataFrame, allowlist: DataFrame, networks: DataFrame) -> tuple[DataFrame, DataFrame]:
+def keep_stage(df: DataFrame, stages: str | None, name: str) -> DataFrame:
+    """Write a stage's output, to the folder ``stages`` if a later replay shall start from it."""
+    if stages is None:
+        return stage_cut(df)
+    path = os.path.join(stages, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def derive_sightings(
+    decoded: DataFrame, sources: DataFrame, allowlist: DataFrame, networks: DataFrame, stages: str | None = None
+) -> tuple[DataFrame, DataFrame]:
     """(normalized records with reject reasons, enriched sightings with drop reasons) of decoded payloads."""
-    records = stage_cut(parse_records(decoded, distinct_root_paths(sources)))
-    normalized = stage_cut(normalize_records(records))
-    enriched = stage_cut(enrich_chain(normalized.where(F.col("reason").isNull()), allowlist, networks))
+    records = keep_stage(parse_records(decoded, distinct_root_paths(sources)), stages, "records")
+    normalized = keep_stage(normalize_records(records), stages, "normalized")
+    enriched = keep_stage(enrich_chain(normalized.where(F.col("reason").isNull()), allowlist, networks), stages, "enriched")
     return normalized, enriched
 
 
@@ -168,17 +183,25 @@ def ingest(
     allowlist: DataFrame,
     networks: DataFrame,
     only_enabled: bool = True,
+    stages: str | None = None,
 ) -> IngestResult:
-    """Parse, normalize, enrich and merge fetched payloads into a new snapshot (lazy plan)."""
+    """Parse, normalize, enrich and merge fetched payloads into a new snapshot (lazy plan).
+
+    With a folder ``stages``, the output of every stage stays there for ``replay_runs``.
+    """
     src = sources.where(F.col("enabled")) if only_enabled else sources
     ok = payloads.where((F.col("http_status") == 200) & F.col("body").isNotNull())
     decoded = stage_cut(decoded_payloads(ok, src), keep_partitioning=True)
-    normalized, enriched = derive_sightings(decoded, src, allowlist, networks)
+    normalized, enriched = derive_sightings(decoded, src, allowlist, networks, stages)
+    failures = payload_failures(decoded, payloads.join(src.select("source_id"), "source_id", "left_semi"))
+    return merged_result(indicators, normalized, enriched, failures)
+
+
+def merged_result(indicators: DataFrame, normalized: DataFrame, enriched: DataFrame, dead_letters: DataFrame) -> IngestResult:
+    """Merge the sightings that no enricher dropped into a new snapshot."""
     kept = enriched.where(F.col("drop_reason").isNull())
     batch = consolidate_new(sightings_for_store(kept), WRITE_ORDER)
-    snapshot = upsert_snapshot(indicators, batch)
-    failures = payload_failures(decoded, payloads.join(src.select("source_id"), "source_id", "left_semi"))
-    return IngestResult(snapshot, to_observations(kept), enriched, normalized, failures, batch)
+    return IngestResult(upsert_snapshot(indicators, batch), to_observations(kept), enriched, normalized, dead_letters, batch)
 
 
 def run_counters(runs: DataFrame, payloads: DataFrame, result_normalized: DataFrame, enriched: DataFrame, dead_letters: DataFrame) -> DataFrame:
@@ -211,14 +234,24 @@ def run_counters(runs: DataFrame, payloads: DataFrame, result_normalized: DataFr
     )
 
 
-def finished_runs(counters: DataFrame) -> DataFrame:
-    """Run records with their counters and final state.
+def run_errors(payloads: DataFrame, dead_letters: DataFrame) -> DataFrame:
+    """Everything that went wrong in the runs that fetched ``payloads``, in the columns of a dead-letter table.
 
-    A run with dead letters is PARTIAL when some of its records came through
-    and FAILED when none did; every other run is a SUCCESS.
+    Beside the dead letters these are timeouts, server errors and rate limits, which a later fetch may overcome.
     """
-    state = F.when(F.col("dead_letters") == 0, "SUCCESS").when(F.col("records_out") > 0, "PARTIAL").otherwise("FAILED")
-    return counters.withColumn("state", state).withColumn("finished_at", F.current_timestamp())
+    outcomes = fetch_outcomes(payloads).where(F.col("outcome").isin("transient", "rate_limited"))
+    status = F.coalesce(F.concat(F.lit("HTTP "), F.col("http_status").cast("string")), F.lit("no answer"))
+    passing = payloads.join(outcomes, "payload_id").select("run_id", "payload_id", "fetched_at", F.col("outcome").alias("reason"), status.alias("error_msg"))
+    lasting = dead_letters.join(payloads.select("payload_id", "fetched_at"), "payload_id").select(
+        F.col("feed_run_id").alias("run_id"), "payload_id", "fetched_at", "reason", "error_msg"
+    )
+    return passing.unionByName(lasting).withColumnsRenamed({"run_id": "feed_run_id", "payload_id": "dl_id", "fetched_at": "created_at"})
+
+
+def finished_runs(counters: DataFrame, errors: DataFrame) -> DataFrame:
+    """Run records with their counters, final state and error messages."""
+    outcomes = run_outcomes(counters, errors).withColumnRenamed("message", "error")
+    return counters.join(outcomes, "run_id").withColumn("finished_at", F.current_timestamp())
 
 
 def runs_of(payloads: DataFrame) -> DataFrame:
@@ -229,11 +262,13 @@ def write_ingest_outputs(spark: SparkSession, result: IngestResult, out_dir: str
     """Persist a run: new snapshot folder, observations overwritten per run, dead letters, sink rows."""
     snap_path = os.path.join(out_dir, "indicators")
     result.snapshot.write.mode("errorifexists").parquet(snap_path)
-    # Clustering by run first gives one file per run instead of one per task and run; an
-    # explicit count keeps the per-run folders written by many tasks in parallel.
+    # Clustering by run gives one file per run instead of one per task and run, and a run with
+    # many or long payloads is spread over several tasks.  An explicit count keeps the per-run
+    # folders written in parallel.
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     (
-        result.observations.repartition(n, "feed_run_id").write.mode("overwrite")
+        result.observations.repartition(n, "feed_run_id", "payload_id", F.floor(F.col("record_seq") / RECORDS_A_FILE))
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("feed_run_id")
         .parquet(os.path.join(out_dir, "observations"))
@@ -260,33 +295,47 @@ def replay_runs(
     networks: DataFrame,
     run_ids: list[str] | None = None,
     from_stage: str = "parse",
-) -> tuple[DataFrame, DataFrame]:
-    """Re-derive the sightings of chosen runs from their stored payloads under new run ids.
+    stages: str | None = None,
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Re-derive the sightings of chosen runs under new run ids, without fetching.
+
+    Parsing starts from the stored payloads.  Every later start stage reads what
+    the stage before it has left in ``stages``, the folder given to ``ingest``.
 
-    Returns (sightings, report): report lists every chosen run with its new
-    run id and whether it had a stored payload.  Stored payloads hold every
-    stage's input, so any start stage re-derives the same sightings.
+    Returns (sightings, report, errors).  The report lists every chosen run with
+    its new run id and whether its input was stored; the errors are those of the
+    new runs, as in ``run_errors``.
     """
     if from_stage not in STAGES:
         raise ValueError(f"unknown stage {from_stage!r}; expected one of {STAGES}")
+    if from_stage != "parse" and stages is None:
+        raise ValueError(f"a replay from {from_stage!r} needs the folder with the stages' outputs")
     chosen = runs.where(F.col("run_id").isin(run_ids)) if run_ids is not None else runs.where(F.col("state").isin("FAILED", "PARTIAL"))
     # A fresh namespace per replay: the same run replayed twice gets different new ids.
     token = str(uuid.uuid4())
     chosen = chosen.select(F.col("run_id").alias("original_run_id"), "source_id", uuid5(token, F.col("run_id")).alias("new_run_id"))
-    p = payloads.join(chosen.select(F.col("original_run_id").alias("run_id")), "run_id", "left_semi")
-    p = p.where((F.col("http_status") == 200) & F.col("body").isNotNull())
-    decoded = stage_cut(decoded_payloads(p, sources), keep_partitioning=True)
-    _, enriched = derive_sightings(decoded, sources, allowlist, networks)
+    new_ids = chosen.select(F.col("original_run_id").alias("run_id"), "new_run_id")
+    if from_stage == "parse":
+        stored = payloads.join(new_ids, "run_id", "left_semi").where((F.col("http_status") == 200) & F.col("body").isNotNull())
+        decoded = stage_cut(decoded_payloads(stored, sources), keep_partitioning=True)
+        _, enriched = derive_sightings(decoded, sources, allowlist, networks)
+        errors = run_errors(stored, payload_failures(decoded, stored))
+    else:
+        stored = payloads.sparkSession.read.parquet(os.path.join(stages, STAGE_INPUTS[from_stage])).join(new_ids, "run_id", "left_semi")
+        normalized = stage_cut(normalize_records(stored)) if from_stage == "normalize" else stored
+        enriched = normalized if from_stage == "persist" else stage_cut(enrich_chain(normalized.where(F.col("reason").isNull()), allowlist, networks))
+        errors = run_errors(payloads.limit(0), payload_failures(decoded_payloads(payloads.limit(0), sources), payloads.limit(0)))
     kept = enriched.where(F.col("drop_reason").isNull())
-    out = kept.join(chosen.select(F.col("original_run_id").alias("run_id"), "new_run_id"), "run_id").select(
+    out = kept.join(new_ids, "run_id").select(
         F.col("run_id").alias("original_run_id"), "new_run_id", "source_id", "payload_id", "record_seq",
         F.col("id").alias("indicator_id"), "type", "value", "fetched_at", "tlp", "confidence", "raw",
     )
-    stored = p.select(F.col("run_id").alias("original_run_id")).distinct().withColumn("has_payload", F.lit(True))
-    report = chosen.join(stored, "original_run_id", "left").select(
+    known = stored.select(F.col("run_id").alias("original_run_id")).distinct().withColumn("has_payload", F.lit(True))
+    report = chosen.join(known, "original_run_id", "left").select(
         "original_run_id", "new_run_id", "source_id", F.coalesce("has_payload", F.lit(False)).alias("has_payload")
     )
-    return out, report
+    errors = errors.join(new_ids.withColumnRenamed("run_id", "feed_run_id"), "feed_run_id").drop("feed_run_id").withColumnRenamed("new_run_id", "feed_run_id")
+    return out, report, errors
 
 
 def backfill_source(
@@ -297,10 +346,10 @@ def backfill_source(
     networks: DataFrame,
     source_id: str,
     since: dt.datetime,
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Re-ingest one source from ``since`` with its cursor cleared.
+) -> tuple[IngestResult, DataFrame, DataFrame]:
+    """Re-ingest one source from ``since`` under a run of its own, with its cursor cleared.
 
-    Returns (snapshot, sources with the cursor cleared, the backfill run row).
+    Returns (result of the ingest, sources with the cursor cleared, payloads under the new run's id).
     """
     if sources.where(F.col("source_id") == source_id).limit(1).count() == 0:
         raise ValueError(f"unknown source_id {source_id!r}")
@@ -309,13 +358,8 @@ def backfill_source(
     )
     src = cleared.where(F.col("source_id") == source_id)
     p = payloads.where((F.col("source_id") == source_id) & (F.col("fetched_at") >= F.lit(since).cast("timestamp")))
-    result = ingest(p, src, indicators, allowlist, networks, only_enabled=False)
-    spark = payloads.sparkSession
-    run_row = spark.createDataFrame(
-        [(str(uuid.uuid4()), source_id, "SUCCESS", dt.datetime.now(dt.timezone.utc))],
-        "run_id string, source_id string, state string, started_at timestamp",
-    )
-    return result.snapshot, cleared, run_row
+    p = p.withColumn("run_id", F.lit(str(uuid.uuid4())))
+    return ingest(p, src, indicators, allowlist, networks, only_enabled=False), cleared, p
 
 
 # ---------------------------------------------------------------- table jobs
@@ -332,14 +376,17 @@ def run_ingest_feeds(spark: SparkSession, root: str) -> DataFrame:
     out = scratch_dir(spark, "ingest")
     snapshot = write_ingest_outputs(spark, result, out, t["sinks"])
     payloads = t["feed_payloads"].join(t["feed_sources"].where("enabled").select("source_id"), "source_id", "left_semi")
-    write_runs(payloads, result, os.path.join(out, "feed_runs"), spark.read.parquet(os.path.join(out, "dead_letters")))
+    write_runs(payloads, result, out)
     return snapshot.select(*INDICATOR_COLUMNS)
 
 
-def write_runs(payloads: DataFrame, result: IngestResult, path: str, dead_letters: DataFrame) -> DataFrame:
-    """Write the record of every run of an ingest: counters, rejects, drops by reason and final state."""
-    finished_runs(run_counters(runs_of(payloads), payloads, result.normalized, result.enriched, dead_letters)).write.parquet(path)
-    return payloads.sparkSession.read.parquet(path)
+def write_runs(payloads: DataFrame, result: IngestResult, out_dir: str) -> DataFrame:
+    """Write the record of every run of an ingest beside its other outputs: counters, rejects, drops by reason and final state."""
+    spark, path = payloads.sparkSession, os.path.join(out_dir, "feed_runs")
+    dead_letters = spark.read.parquet(os.path.join(out_dir, "dead_letters"))
+    counters = run_counters(runs_of(payloads), payloads, result.normalized, result.enriched, dead_letters)
+    finished_runs(counters, run_errors(payloads, dead_letters)).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def all_enriched(spark: SparkSession, root: str) -> DataFrame:
@@ -383,22 +430,17 @@ def run_dead_letter_records(spark: SparkSession, root: str) -> DataFrame:
     return write_table(payload_failures(decoded, t["feed_payloads"]), "dead-letters")
 
 
-def run_replay_runs(spark: SparkSession, root: str, run_ids: list[str] | None = None, from_stage: str = "parse") -> DataFrame:
+def run_replay_runs(spark: SparkSession, root: str, run_ids: list[str] | None = None) -> DataFrame:
     t = _tables(spark, root)
-    out, report = replay_runs(t["feed_payloads"], t["feed_runs"], t["feed_sources"], t["allowlist_entries"], t["ip_networks"], run_ids, from_stage)
+    out, report, errors = replay_runs(t["feed_payloads"], t["feed_runs"], t["feed_sources"], t["allowlist_entries"], t["ip_networks"], run_ids)
     out = stage_cut(out)
     replayed = out.withColumnsRenamed({"indicator_id": "id", "new_run_id": "run_id"})
     write_table(to_observations(replayed), "replay-observations")
     # The report lists every chosen run with its new run id and whether a payload was stored;
     # runs with a payload get a new run record.
     report = write_table(report, "replay-report")
-    write_table(
-        report.where("has_payload").select(
-            F.col("new_run_id").alias("run_id"), "source_id", F.lit("SUCCESS").alias("state"),
-            F.current_timestamp().alias("started_at"), F.col("original_run_id").alias("replay_of"),
-        ),
-        "replay-runs",
-    )
+    new = report.where("has_payload").select(F.col("new_run_id").alias("run_id"), "source_id", F.col("original_run_id").alias("replay_of"))
+    write_table(finished_runs(new, errors), "replay-runs")
     return out.drop("fetched_at", "tlp", "confidence", "raw")
 
 
@@ -409,11 +451,12 @@ def run_backfill_source(spark: SparkSession, root: str, source_id: str | None =
     t = _tables(spark, root)
     if source_id is None:
         source_id = t["feed_sources"].agg(F.min("source_id")).first()[0]
-    snapshot, sources, run = backfill_source(
+    result, sources, payloads = backfill_source(
         t["feed_payloads"], t["feed_sources"], t["indicators"], t["allowlist_entries"], t["ip_networks"], source_id, since
     )
-    snapshot = write_table(snapshot, "backfill-indicators")
+    out = scratch_dir(spark, "backfill")
+    snapshot = write_ingest_outputs(spark, result, out, t["sinks"])
+    write_runs(payloads, result, out)
     # The cursor is cleared once the snapshot exists, so a failed backfill can start again.
     write_table(sources, "backfill-sources")
-    write_table(run, "backfill-runs")
-    return snapshot
+    return snapshot.select(*INDICATOR_COLUMNS)

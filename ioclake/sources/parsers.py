@@ -246,8 +246,11 @@ def _variant_path(path: str) -> str:
 
 def _long_json_records(text: str, root_path: str | None) -> list[str] | None:
     """Objects under ``root_path`` as compact JSON, or None when the text is no JSON document."""
+    def reject(constant: str) -> None:
+        raise ValueError(f"{constant} is not JSON")
+
     try:
-        node = json.loads(text)
+        node = json.loads(text, parse_constant=reject)
     except (ValueError, RecursionError):
         return None
     for key in root_path.split(".") if root_path else []:

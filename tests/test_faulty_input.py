@@ -27,15 +27,15 @@ def test_csv_cell_of_any_length(make_feed):
 
 
 def test_json_with_repeated_keys_and_long_documents(make_feed):
-    bodies = ['[{"a":1,"a":2}]', json.dumps([{"a": k} for k in range(50)]), "[" + "1," * 100]
+    bodies = ['[{"a":1,"a":2}]', json.dumps([{"a": k} for k in range(50)]), "[" + "1," * 100, '[{"a":NaN}]' + " " * 200]
     payloads, sources = make_feed("json", bodies)
     sources = sources.withColumn("root_path", F.lit(None).cast("string"))
     decoded = decoded_payloads(payloads, sources)
     found = json_records(decoded, [None], variant_bytes=100).collect()
     assert [json.loads(r.record)["a"] for r in found if r.payload_id == 1000] == [2]
     assert sorted(json.loads(r.record)["a"] for r in found if r.payload_id == 1001) == list(range(50))
-    assert not [r for r in found if r.payload_id == 1002]
-    assert [(r.payload_id, r.reason) for r in payload_failures(decoded, payloads).collect()] == [(1002, "parse")]
+    assert not [r for r in found if r.payload_id > 1001]
+    assert sorted((r.payload_id, r.reason) for r in payload_failures(decoded, payloads).collect()) == [(1002, "parse"), (1003, "parse")]
 
 
 def test_ndjson_line_with_repeated_keys(make_feed):
