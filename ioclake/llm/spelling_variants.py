@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ioclake.tables import write_table
@@ -39,27 +39,30 @@ def count_words(texts: DataFrame, pattern: str, min_length: int = 5, min_count:
     return counts.where(F.col("n") >= min_count)
 
 
-def signatures(word: Column) -> Column:
-    """Array of (shorter, half, letters): what two words share when one edit turns one into the other.
+def with_signatures(words: DataFrame) -> DataFrame:
+    """A row for each word and (shorter, half, letters): what two words share when one edit turns one into the other.
 
     ``shorter`` is the length of the shorter word of such a pair: the word's own or one less.
     """
-    letters = F.array_join(F.array_sort(F.split(word, "")), "")
-    parts = [F.regexp_replace(letters, f"[^{g}]", "") for g in GROUPS[:-1]]
-    parts.append(F.regexp_replace(letters, f"[{''.join(GROUPS[:-1])}]", ""))
+    # Each step is a projection of its own, so that no part is worked out again for every signature.
+    sorted_letters = F.array_join(F.array_sort(F.split("word", "")), "")
+    d = words.select("word", "n", sorted_letters.alias("sorted"), F.char_length("word").alias("length"))
+    others = [f"[^{g}]" for g in GROUPS[:-1]] + [f"[{''.join(GROUPS[:-1])}]"]
+    parts = [f"part{k}" for k in range(len(GROUPS))]
+    d = d.select("word", "n", "length", *(F.regexp_replace("sorted", o, "").alias(p) for o, p in zip(others, parts, strict=True)))
     kept = [F.concat_ws("|", F.lit(k), *chosen) for k, chosen in enumerate(combinations(parts, len(parts) - CHANGED_GROUPS))]
-    length = F.char_length(word)
-    found = []
-    for shorter in (length, length - 1):
+    halves = []
+    for shorter in (F.col("length"), F.col("length") - 1):
         half = F.floor(shorter / 2).cast("int")
-        for end in (F.concat(F.lit("<"), F.left(word, half)), F.concat(F.lit(">"), F.right(word, half))):
-            found += [F.struct(shorter.alias("shorter"), end.alias("half"), k.alias("letters")) for k in kept]
-    return F.array(*found)
+        for end in (F.concat(F.lit("<"), F.left("word", half)), F.concat(F.lit(">"), F.right("word", half))):
+            halves.append(F.struct(shorter.alias("shorter"), end.alias("half")))
+    d = d.select("word", "n", F.array(*kept).alias("kept"), F.explode(F.array(*halves)).alias("end"))
+    return d.select("word", "n", "end.*", F.explode("kept").alias("letters"))
 
 
 def near_words(words: DataFrame) -> DataFrame:
     """All pairs of words (``word``, ``near``) at an edit distance of one, in both directions, with ``near_n``."""
-    keyed = words.select("word", "n", F.explode(signatures(F.col("word"))).alias("key")).select("word", "n", "key.*")
+    keyed = with_signatures(words)
     left, right = keyed.alias("a"), keyed.alias("b")
     same = [F.col(f"a.{k}") == F.col(f"b.{k}") for k in ("shorter", "half", "letters")]
     verified = F.levenshtein(F.col("a.word"), F.col("b.word"), 1) == 1
