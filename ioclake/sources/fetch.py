@@ -55,6 +55,10 @@ class _NoRedirect(urllib.request.HTTPRedirectHandler):
         return None
 
 
+def open_without_redirects() -> Callable:
+    return urllib.request.build_opener(_NoRedirect()).open
+
+
 def host_addresses(host: str) -> list[str]:
     return [answer[4][0] for answer in socket.getaddrinfo(host, None, type=socket.SOCK_STREAM)]
 
@@ -92,7 +96,7 @@ def urllib_transport(
     Network failures and bodies that break off have no status, as timeouts.
     ``open_url`` opens a request without following redirects.
     """
-    open_url = open_url or urllib.request.build_opener(_NoRedirect()).open
+    open_url = open_url or open_without_redirects()
 
     def send(url: str, headers: dict) -> tuple:
         code = None
