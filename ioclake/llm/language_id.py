@@ -12,7 +12,6 @@ Every letter is a character of its own, in scripts of thousands of letters too.
 
 from __future__ import annotations
 
-import re
 import unicodedata
 from collections.abc import Iterator
 from functools import cache
@@ -32,7 +31,9 @@ RIDGE = 1e-3
 BATCH_TEXTS = 256
 UNKNOWN = "und"
 
-LETTER = re.compile(r"[^\W\d_]")
+
+def has_letter(text: str) -> bool:
+    return any(map(str.isalpha, text))
 
 
 @cache
@@ -81,7 +82,7 @@ class LanguageModel(NamedTuple):
     def predict(self, texts: list[str | None]) -> list[tuple[str, float]]:
         """Language and score of each text; ``und`` and 0 without a letter or without a model."""
         out = [(UNKNOWN, 0.0)] * len(texts)
-        rows = [k for k, t in enumerate(texts) if t and LETTER.search(t)]
+        rows = [k for k, t in enumerate(texts) if t and has_letter(t)]
         if not self.languages or not rows:
             return out
         places = [self.grams.places(texts[k]) for k in rows]
@@ -95,7 +96,7 @@ class LanguageModel(NamedTuple):
 
 def fit_languages(texts: list[tuple[str, str]]) -> LanguageModel:
     """One-versus-rest kernel ridge regression over (text, language) pairs."""
-    texts = [(t, y) for t, y in texts if LETTER.search(t)]
+    texts = [(t, y) for t, y in texts if has_letter(t)]
     languages = sorted({y for _, y in texts})
     if not languages:
         return LanguageModel([], None, np.zeros((0, 0)))

@@ -213,7 +213,7 @@ def test_languages(spark):
     pieces = {"aa": ["tion", "the", "ing"], "bb": ["schaft", "ung", "ß"], "cc": ["eaux", "é", "que"]}
     make = lambda y: " ".join("".join(random.choices(pieces[y], k=3)) for _ in range(30))
     model = language_id.fit_languages([(make(y), y) for y in pieces for _ in range(40)])
-    rows = [(make(y), y) for y in pieces for _ in range(20)] + [(None, "und"), ("", "und"), ("123 ?!", "und")]
+    rows = [(make(y), y) for y in pieces for _ in range(20)] + [(None, "und"), ("", "und"), ("123 ?!", "und"), ("12² ½", "und")]
     docs = spark.createDataFrame(rows, "text string, lang string")
     for r in docs.select("lang", language_id.language(spark, F.col("text"), model).alias("found")).collect():
         assert r.found.lang == r.lang and 0 <= r.found.score <= 1
