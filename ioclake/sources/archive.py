@@ -4,8 +4,8 @@ Objects live at ``<root>/<source_id>/<run_id>/<tag>.bin.gz``.  Writing is
 spread over the executors (rows are hash-partitioned by object path so that
 a path is only ever written by one task, last payload id winning); the
 filesystem is reached through Arrow's filesystem layer, so the root may be
-a local or mounted folder, HDFS or an object store.  Reading uses Spark's
-``binaryFile`` source and opens the gzip members in Arrow batches.
+a local or mounted folder, HDFS or an object store.  Reading goes the same
+way and opens the gzip members in Arrow batches.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ import zlib
 from collections.abc import Iterator
 
 import pandas as pd
+from pyarrow import fs as pafs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -40,8 +41,6 @@ def archive_paths(payloads: DataFrame) -> DataFrame:
 
 def _writer(root: str):
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        from pyarrow import fs as pafs
-
         filesystem, base = pafs.FileSystem.from_uri(root)
         made: set[str] = set()
         for pdf in batches:
@@ -86,14 +85,41 @@ def gunzip_udf(content: pd.Series) -> pd.DataFrame:
     return pd.DataFrame({"body": bodies, "error": errors})
 
 
+def _list_objects(root: str):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        filesystem, _ = pafs.FileSystem.from_uri(root)
+        for pdf in batches:
+            for folder in pdf["folder"]:
+                found = filesystem.get_file_info(pafs.FileSelector(folder, recursive=True))
+                yield pd.DataFrame({"path": [f.path for f in found if f.is_file and f.path.endswith(".bin.gz")]}, dtype=object)
+
+    return run
+
+
+def _read_objects(root: str):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        filesystem, _ = pafs.FileSystem.from_uri(root)
+        for pdf in batches:
+            for path in pdf["path"]:
+                with filesystem.open_input_stream(path, compression=None) as stream:
+                    yield pd.DataFrame({"path": [path], "content": [stream.read()]})
+
+    return run
+
+
 def read_archive(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    """(payload rows, errors) of an archive: source_id, run_id, tag and the gunzipped body."""
-    files = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", "*.bin.gz")
-        .load(root)
-    )
+    """(payload rows, errors) of an archive: source_id, run_id, tag and the gunzipped body.
+
+    Spark's own file sources leave out names that begin with ``_`` or ``.``, as
+    tags may, so the tasks list the objects themselves, each source's in one
+    task, and then read them spread over all tasks.
+    """
+    filesystem, base = pafs.FileSystem.from_uri(root)
+    sources = [(f.path,) for f in filesystem.get_file_info(pafs.FileSelector(base)) if not f.is_file]
+    folders = spark.createDataFrame(sources, "folder string").repartition(max(1, len(sources)), "folder")
+    listed = stage_cut(folders.mapInPandas(_list_objects(root), "path string"))
+    spread = listed.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "path")
+    files = spread.mapInPandas(_read_objects(root), "path string, content binary")
     parts = F.split(F.col("path"), "/")
     n = F.size(parts)
     opened = files.select(

@@ -9,7 +9,8 @@ by the batch id and overwritten, or are snapshot versions named by it.
 * windowed counts use event-time watermarks and Spark's state store; the
   result table is upserted per batch, partition by partition;
 * the breaker replay keeps per-source state with ``applyInPandasWithState``;
-* ingest and corroboration merge each batch into a versioned snapshot.
+* ingest rewrites only the buckets of the store that a batch touches;
+* corroboration merges each batch into a versioned snapshot.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from ioclake.operators.analytics import corroboration
 from ioclake.operators.runs import PERMANENT_REASONS, with_rate_alert
 from ioclake.operators.store import INDICATOR_COLUMNS, merge_ordered
 from ioclake.plans.ingest import ingest, write_order_key_type
+from ioclake.streaming.bucket_store import create_store, file_system, stored_rows, update_store, versions
 from ioclake.tables import broadcast_if_small, read, scratch_dir, stage_cut
 
 PAYLOAD_SCHEMA = T.StructType(
@@ -99,7 +101,7 @@ def read_stream(spark: SparkSession, folder: str, schema: T.StructType, glob: st
 
     A table that is itself a folder of part files is followed in that folder.
     """
-    fs, table = _fs(spark, f"{folder}/{glob}")
+    fs, table = file_system(spark, f"{folder}/{glob}")
     if "*" not in glob and fs.exists(table) and fs.getFileStatus(table).isDirectory():
         folder, glob = f"{folder}/{glob}", "*.parquet"
     return (
@@ -110,25 +112,6 @@ def read_stream(spark: SparkSession, folder: str, schema: T.StructType, glob: st
     )
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def versions(spark: SparkSession, folder: str) -> list[int]:
-    """Batch ids of the ``v=<id>`` snapshot folders under ``folder``."""
-    fs, p = _fs(spark, folder)
-    if not fs.exists(p):
-        return []
-    out = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith("v=") and fs.exists(st.getPath().suffix("/_SUCCESS")):
-            out.append(int(name[2:]))
-    return sorted(out)
-
-
 def latest_before(spark: SparkSession, folder: str, batch_id: int) -> str | None:
     older = [v for v in versions(spark, folder) if v < batch_id]
     return os.path.join(folder, f"v={older[-1]}") if older else None
@@ -150,7 +133,7 @@ def run_available(writer, checkpoint: str) -> None:
 def _upsert_partitions(batch_rows: DataFrame, table: str, keys: list[str], part: str) -> None:
     """Replace rows of ``keys`` in the touched ``part`` partitions of ``table`` (idempotent)."""
     spark = batch_rows.sparkSession
-    fs, p = _fs(spark, table)
+    fs, p = file_system(spark, table)
     merged = batch_rows
     if fs.exists(p):
         touched = batch_rows.select(part).distinct()
@@ -172,33 +155,26 @@ def ingest_stream(
     networks: DataFrame,
     out_dir: str,
     checkpoint: str,
-) -> str:
-    """Merge every micro-batch of payloads into the indicator store; returns the store folder.
+) -> DataFrame:
+    """Merge every micro-batch of payloads into the indicator store; returns its rows.
 
     Per batch: ingest against the latest snapshot (order-aware merge, so
-    arrival order never matters), write snapshot ``v=<batch>``, overwrite
-    the batch's observation and dead-letter partitions.  Re-running a batch
-    rewrites the same folders from the same previous snapshot.
+    arrival order never matters), write the buckets of the store that the
+    batch touches, overwrite the batch's observation and dead-letter
+    partitions.  Re-running a batch rewrites the same folders from the same
+    previous buckets.
     """
     store = os.path.join(out_dir, "indicators")
     obs_path = os.path.join(out_dir, "observations")
     dl_path = os.path.join(out_dir, "dead_letters")
     src = broadcast_if_small(sources)
+    keys = (F.lit(None).cast(write_order_key_type()).alias(k) for k in ("first_key", "last_key"))
+    start = indicators.select(*INDICATOR_COLUMNS, *keys)
+    create_store(start, store)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        prev = latest_before(spark, store, batch_id)
-        if prev is None:
-            current = indicators.select(
-                *INDICATOR_COLUMNS,
-                F.lit(None).cast(write_order_key_type()).alias("first_key"),
-                F.lit(None).cast(write_order_key_type()).alias("last_key"),
-            )
-        else:
-            current = spark.read.parquet(prev)
         result = ingest(batch, src, indicators.limit(0), allowlist, networks)
-        snapshot = merge_ordered(current, result.batch.select(*INDICATOR_COLUMNS, "first_key", "last_key"))
-        snapshot.write.mode("overwrite").parquet(os.path.join(store, f"v={batch_id}"))
+        update_store(result.batch.select(*start.columns), store, batch_id, merge_ordered, start.limit(0))
         result.observations.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic"
         ).partitionBy("batch_id").parquet(obs_path)
@@ -207,20 +183,13 @@ def ingest_stream(
         ).partitionBy("batch_id").parquet(dl_path)
 
     run_available(payload_stream.writeStream.foreachBatch(per_batch), checkpoint)
-    return store
-
-
-def read_store(spark: SparkSession, store: str) -> DataFrame:
-    path = latest_version(spark, store)
-    if path is None:
-        raise RuntimeError(f"no snapshot under {store}")
-    return spark.read.parquet(path).select(*INDICATOR_COLUMNS)
+    return stored_rows(indicators.sparkSession, store, start.limit(0)).select(*INDICATOR_COLUMNS)
 
 
 def run_ingest_feeds_stream(spark: SparkSession, root: str) -> DataFrame:
     base = scratch_dir(spark, "ingest-stream")
     stream = read_stream(spark, root, PAYLOAD_SCHEMA, "feed_payloads.parquet")
-    store = ingest_stream(
+    return ingest_stream(
         stream,
         read(spark, root, "feed_sources"),
         read(spark, root, "indicators"),
@@ -229,7 +198,6 @@ def run_ingest_feeds_stream(spark: SparkSession, root: str) -> DataFrame:
         os.path.join(base, "out"),
         os.path.join(base, "checkpoint"),
     )
-    return read_store(spark, store)
 
 
 # ---------------------------------------------------------------- corroboration

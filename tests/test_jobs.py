@@ -52,6 +52,18 @@ def test_archive_round_trip(spark, small, workdir):
     assert stored.select("source_id", "run_id").distinct().join(back, ["source_id", "run_id"], "left_anti").count() == 0
 
 
+def test_archived_objects_with_hidden_names_are_read(spark, workdir):
+    # Made-up payloads whose tags begin as the names of hidden files do; one object is no gzip file.
+    rows = [(k, "_s", ".r", f'"{tag}"', bytearray(tag.encode())) for k, tag in enumerate(["_a", ".b", "c"])]
+    payloads = spark.createDataFrame(rows, "payload_id long, source_id string, run_id string, etag string, body binary")
+    archive_payloads(payloads.withColumn("fetched_at", F.lit(None).cast("timestamp")), workdir).collect()
+    with open(os.path.join(workdir, "_s", ".r", "d.bin.gz"), "wb") as f:
+        f.write(b"no gzip")
+    found, errors = read_archive(spark, workdir)
+    assert sorted((r.source_id, r.run_id, r.tag, bytes(r.body)) for r in found.collect()) == [("_s", ".r", t, t.encode()) for t in (".b", "_a", "c")]
+    assert [r.path.rsplit("/", 1)[1] for r in errors.collect()] == ["d.bin.gz"]
+
+
 def test_corroboration_stream_equals_batch(spark, small):
     batch = corroboration(read(spark, small, "observations"))
     stream = run_corroboration_stream(spark, small).select(*batch.columns)
