@@ -96,20 +96,20 @@ RUN_SCHEMA = T.StructType(
 # ---------------------------------------------------------------- helpers
 
 
-def read_stream(spark: SparkSession, folder: str, schema: T.StructType, glob: str = "*.parquet", max_files: int = 1) -> DataFrame:
-    """Parquet files under ``folder`` matching ``glob`` as a stream, a few files per batch.
+def read_stream(spark: SparkSession, folder: str, schema: T.StructType, glob: str = "*.parquet", max_files: int | None = None) -> DataFrame:
+    """Parquet files under ``folder`` matching ``glob`` as a stream.
 
     A table that is itself a folder of part files is followed in that folder.
+    A batch takes all files that have arrived, so the work of catching up does
+    not grow with their number; ``max_files`` keeps batches smaller.
     """
     fs, table = file_system(spark, f"{folder}/{glob}")
     if "*" not in glob and fs.exists(table) and fs.getFileStatus(table).isDirectory():
         folder, glob = f"{folder}/{glob}", "*.parquet"
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", max_files)
-        .option("pathGlobFilter", glob)
-        .parquet(folder)
-    )
+    stream = spark.readStream.schema(schema).option("pathGlobFilter", glob)
+    if max_files is not None:
+        stream = stream.option("maxFilesPerTrigger", max_files)
+    return stream.parquet(folder)
 
 
 def latest_before(spark: SparkSession, folder: str, batch_id: int) -> str | None:

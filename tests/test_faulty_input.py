@@ -125,3 +125,13 @@ def test_streams_follow_tables_of_many_files(spark, workdir):
     stream = read_stream(spark, workdir, rows.schema, "numbers.parquet")
     stream.writeStream.format("memory").queryName("numbers").option("checkpointLocation", f"{workdir}/state").trigger(availableNow=True).start().awaitTermination()
     assert spark.table("numbers").count() == 10
+
+
+def test_a_stream_catches_up_in_one_batch_unless_told_otherwise(spark, workdir):
+    rows = spark.range(10).repartition(4)
+    rows.write.parquet(f"{workdir}/numbers.parquet")
+    for limit, batches in ((None, 1), (1, 4)):
+        seen = []
+        stream = read_stream(spark, workdir, rows.schema, "numbers.parquet", limit).writeStream.foreachBatch(lambda batch, _, seen=seen: seen.append(batch.count()))
+        stream.option("checkpointLocation", f"{workdir}/state-{limit}").trigger(availableNow=True).start().awaitTermination()
+        assert sum(seen) == 10 and len(seen) == batches
