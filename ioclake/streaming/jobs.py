@@ -134,7 +134,8 @@ def _upsert_partitions(batch_rows: DataFrame, table: str, keys: list[str], part:
     """Replace rows of ``keys`` in the touched ``part`` partitions of ``table`` (idempotent)."""
     spark = batch_rows.sparkSession
     fs, p = file_system(spark, table)
-    merged = batch_rows
+    # The rows are read several times below; counting them anew would load the stream's state each time.
+    merged = batch_rows = stage_cut(batch_rows)
     if fs.exists(p):
         touched = batch_rows.select(part).distinct()
         current = spark.read.schema(batch_rows.schema).parquet(table).join(F.broadcast(touched), part, "left_semi")

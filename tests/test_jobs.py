@@ -9,7 +9,7 @@ from ioclake.operators.analytics import corroboration
 from ioclake.operators.runs import conditional_fetch_requests
 from ioclake.sources.archive import archive_payloads, read_archive
 from ioclake.sources.fetch import fetch_feeds
-from ioclake.streaming.jobs import run_corroboration_stream
+from ioclake.streaming.jobs import run_corroboration_stream, run_sightings_hourly_stream
 from ioclake.tables import read, stage_cut
 
 
@@ -68,3 +68,13 @@ def test_corroboration_stream_equals_batch(spark, small):
     batch = corroboration(read(spark, small, "observations"))
     stream = run_corroboration_stream(spark, small).select(*batch.columns)
     assert batch.exceptAll(stream).count() == 0 and stream.exceptAll(batch).count() == 0
+
+
+def in_many_files(spark, small, workdir, table):
+    read(spark, small, table).repartition(5).write.parquet(f"{workdir}/{table}.parquet")
+    return workdir
+
+
+def test_hourly_counts_hold_every_sighting_of_a_table_in_many_files(spark, small, workdir):
+    counted = run_sightings_hourly_stream(spark, in_many_files(spark, small, workdir, "observations"))
+    assert counted.agg(F.sum("sightings")).first()[0] == read(spark, small, "observations").count()
