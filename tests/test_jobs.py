@@ -6,10 +6,10 @@ import tempfile
 from pyspark.sql import functions as F
 
 from ioclake.operators.analytics import corroboration
-from ioclake.operators.runs import conditional_fetch_requests
+from ioclake.operators.runs import conditional_fetch_requests, run_dead_letter_rate
 from ioclake.sources.archive import archive_payloads, read_archive
 from ioclake.sources.fetch import fetch_feeds
-from ioclake.streaming.jobs import run_corroboration_stream, run_sightings_hourly_stream
+from ioclake.streaming.jobs import run_corroboration_stream, run_dead_letter_rate_stream, run_sightings_hourly_stream
 from ioclake.tables import read, stage_cut
 
 
@@ -78,3 +78,9 @@ def in_many_files(spark, small, workdir, table):
 def test_hourly_counts_hold_every_sighting_of_a_table_in_many_files(spark, small, workdir):
     counted = run_sightings_hourly_stream(spark, in_many_files(spark, small, workdir, "observations"))
     assert counted.agg(F.sum("sightings")).first()[0] == read(spark, small, "observations").count()
+
+
+def test_dead_letter_rates_of_a_table_in_many_files_equal_batch(spark, small, workdir):
+    batch = run_dead_letter_rate(spark, small)
+    stream = run_dead_letter_rate_stream(spark, in_many_files(spark, small, workdir, "dead_letters")).select(*batch.columns)
+    assert batch.exceptAll(stream).count() == 0 and stream.exceptAll(batch).count() == 0
