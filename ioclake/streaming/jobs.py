@@ -227,7 +227,8 @@ def corroboration_stream(obs_stream: DataFrame, out_dir: str, checkpoint: str) -
             "partitionOverwriteMode", "dynamic"
         ).partitionBy("batch_id").parquet(partials)
         allp = spark.read.parquet(partials).where(F.col("batch_id") <= batch_id)
-        touched = part.select("indicator_id").distinct()
+        # From the stored partials, so that the batch itself is read once.
+        touched = allp.where(F.col("batch_id") == batch_id).select("indicator_id").distinct()
         fresh = corroborate_partials(allp.join(touched, "indicator_id", "left_semi"))
         prev = latest_before(spark, result, batch_id)
         out = fresh
