@@ -29,6 +29,13 @@ def test_staged_canonical_equals_column_form(spark):
     assert staged == col_form
 
 
+def test_canonical_values_take_one_pass(spark):
+    """One projection makes all forms, so a plan that uses them stays small enough to compile."""
+    df = spark.createDataFrame([("url", "http://a.example")], "t string, v string")
+    plan = with_canonical(df, "t", "v", "o", "r")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1 and len(plan) < 5000
+
+
 def test_corroboration_matches_pandas(spark, small):
     obs = read(spark, small, "observations")
     got = corroboration(obs).toPandas().set_index("indicator_id").sort_index()
