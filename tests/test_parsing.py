@@ -85,3 +85,12 @@ def test_confidence_python_int_rules(spark, make_feed):
 def test_bad_utf8_csv_is_not_parsed(spark, make_feed):
     pay, src = make_feed("csv", [b"a,b\n\xff\xfe,1\n"], has_header=True, comment_prefix="#", delimiter=",")
     assert parse_csv(decoded_payloads(pay, src)).count() == 0
+
+
+def test_csv_is_read_without_a_shuffle(spark, make_feed):
+    pay, src = make_feed("csv", ['a,b\n1,"x\n\ny"\n2\n3,z,4\n', "a\n"], has_header=True, field_names=None, comment_prefix="#", delimiter=",")
+    decoded = decoded_payloads(pay, src)
+    records = parse_csv(decoded)
+    assert [(r.record_seq, r.fields) for r in records.orderBy("record_seq").collect()] == [(0, {"a": "1", "b": "x\ny"}), (1, {"a": "2"}), (2, {"a": "3", "b": "z"})]
+    shuffles = [d._jdf.queryExecution().optimizedPlan().toString().count("Repartition") + d._jdf.queryExecution().optimizedPlan().toString().count("Window") for d in (decoded, records)]
+    assert shuffles[0] == shuffles[1]
