@@ -9,7 +9,7 @@ from ioclake.functions.canonical import canonicalize, with_canonical
 from ioclake.functions.tlp import tlp_rank
 from ioclake.operators.analytics import corroboration, effective_tlp
 from ioclake.operators.network import allow_domains, allow_ips, drop_private_ips, screen_urls, tag_country
-from ioclake.operators.runs import source_health
+from ioclake.operators.runs import source_health, with_rate_alert
 from ioclake.operators.store import consolidate_sightings, merge_indicators
 from ioclake.tables import read
 
@@ -139,3 +139,12 @@ def test_tag_country_longest_prefix_and_plan(spark, small):
 def test_tlp_rank_order(spark):
     df = spark.createDataFrame([(x,) for x in TLP_ORDER + ["amber", None]], "t string")
     assert [r.r for r in df.select(tlp_rank("t").alias("r")).collect()] == [0, 1, 2, 3, 4, None, None]
+
+
+def test_rate_alert_sends_no_table_to_the_driver(spark):
+    start = dt.datetime(2026, 2, 1, tzinfo=dt.timezone.utc)
+    rows = [("a", 0, 3, 1), ("a", 5, 3, 2), ("a", 10, 4, 1), ("a", 20, 9, 9), ("b", 5, 2, 2), (None, 0, 2, 2), (None, 5, 2, 2)]
+    windows = spark.createDataFrame([(s, start + dt.timedelta(minutes=m), n, p) for s, m, n, p in rows], "source_id string, window_start timestamp, count long, permanent long")
+    alerts = with_rate_alert(windows)
+    assert {(r.source_id, r.permanent) for r in alerts.where("alert").collect()} == {("a", 2)} and alerts.count() == len(rows)
+    assert "Join" not in alerts._jdf.queryExecution().optimizedPlan().toString()
