@@ -25,13 +25,19 @@ def feed_changes(sightings: DataFrame, payloads: DataFrame) -> DataFrame:
     listed = sightings.select(*edition, F.col("id").alias("indicator_id"), "type", "value").distinct()
     fetched = payloads.groupBy(*edition).agg(F.min("fetched_at").alias("fetched_at"))
     editions = fetched.join(listed.select(*edition).distinct(), edition, "left_semi")
-    before = F.lag("run_id").over(Window.partitionBy("source_id").orderBy("fetched_at", "run_id"))
-    pairs = editions.select(*edition, before.alias("previous_run_id")).where("previous_run_id is not null")
-    newer = listed.join(pairs, edition).withColumn("change", F.lit("added"))
-    older = listed.withColumnRenamed("run_id", "previous_run_id").join(pairs, ["source_id", "previous_run_id"]).withColumn("change", F.lit("delisted"))
-    columns = ["source_id", "run_id", "previous_run_id", "indicator_id", "type", "value"]
-    both = newer.unionByName(older).groupBy(*columns).agg(F.count(F.lit(1)).alias("editions"), F.min("change").alias("change"))
-    return both.where("editions = 1").select(*columns, "change")
+    by_time = Window.partitionBy("source_id").orderBy("fetched_at", "run_id")
+    editions = editions.select(
+        *edition, F.row_number().over(by_time).alias("n"), F.lag("run_id").over(by_time).alias("older"), F.lead("run_id").over(by_time).alias("newer")
+    )
+    # An id's editions in order: where it was not listed just before it was added, where not just after it was delisted.
+    by_id = Window.partitionBy("source_id", "indicator_id").orderBy("n")
+    seen = listed.join(editions, edition).select(
+        "*", F.lag("n").over(by_id).alias("last_n"), F.lead("n").over(by_id).alias("next_n")
+    )
+    added = F.when(F.col("older").isNotNull() & ~F.col("last_n").eqNullSafe(F.col("n") - 1), F.struct("run_id", F.col("older").alias("previous_run_id"), F.lit("added").alias("change")))
+    delisted = F.when(F.col("newer").isNotNull() & ~F.col("next_n").eqNullSafe(F.col("n") + 1), F.struct(F.col("newer").alias("run_id"), F.col("run_id").alias("previous_run_id"), F.lit("delisted").alias("change")))
+    changes = seen.select("source_id", "indicator_id", "type", "value", F.explode(F.array_compact(F.array(added, delisted))).alias("c"))
+    return changes.select("source_id", "c.run_id", "c.previous_run_id", "indicator_id", "type", "value", "c.change")
 
 
 def extra_fields(sightings: DataFrame, fields: dict[str, str] | None = None) -> DataFrame:

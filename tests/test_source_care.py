@@ -90,3 +90,11 @@ def test_stix_objects(spark, small):
     assert content["valid_from"] == "2026-02-01T00:00:00.000000Z" and "valid_until" not in content
     bundle, = stix_bundles(exported).collect()
     assert json.loads(bundle.value)["objects"] == [content]
+
+
+def test_feed_changes_read_each_edition_once(spark):
+    sightings = spark.createDataFrame([("s", "r1", "a", "domain", "a")], "source_id string, run_id string, id string, type string, value string")
+    payloads = spark.createDataFrame([("s", "r1", T0)], "source_id string, run_id string, fetched_at timestamp")
+    plan = feed_changes(sightings, payloads)._jdf.queryExecution().optimizedPlan().toString()
+    # Once for the ids and once to see which runs are editions.
+    assert plan.count("LogicalRDD") == 3 and "Union" not in plan
