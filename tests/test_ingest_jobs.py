@@ -145,3 +145,11 @@ def test_hooks_of_spark_functions(spark, text_feed, lookups):
         (1000, 2, "ipv4", "10.0.0.1", "private_ip"), (1002, 0, "ipv4", "9.9.9.9", None, "new"),
     }
     assert result.dead_letters.count() == 0
+
+
+def test_observations_make_no_folder_for_each_run(spark, make_feed, lookups, workdir):
+    payloads, source = make_feed("txt", ["8.8.8.8", "9.9.9.9"], extract_kinds=["ipv4"])
+    ingest.write_ingest_outputs(spark, ingest.ingest(payloads, source, *lookups), workdir)
+    observations = spark.read.parquet(os.path.join(workdir, "observations"))
+    assert {r.feed_run_id for r in observations.collect()} == {"run0", "run1"}
+    assert {os.path.basename(os.path.dirname(f)) for f in observations.inputFiles()} == {"observations"}
