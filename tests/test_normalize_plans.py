@@ -23,3 +23,8 @@ def records(make_feed):
 def test_filtered_records_are_converted_once(records):
     plan = plan_of(normalize_records(records).where("reason is null"))
     assert plan.count("canonical_text_udf(") == 1 and plan.count("from_json(") == 1
+
+
+def test_each_field_is_looked_up_once(records):
+    few = records.select("raw", "parser", "type_field", "value_field", "indicator_type", "confidence_field", "tags_field")
+    assert plan_of(mapped_fields(few)).count("element_at(") == 4
