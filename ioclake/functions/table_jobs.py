@@ -21,7 +21,7 @@ from ioclake.functions.canonical import (
     canonical_url,
     with_canonical,
 )
-from ioclake.functions.ids import indicator_id
+from ioclake.functions.ids import with_indicator_id
 from ioclake.functions.text import refang
 from ioclake.tables import read
 
@@ -96,7 +96,7 @@ def run_canonicalize_values(spark: SparkSession, root: str) -> DataFrame:
 
 def indicator_ids(values: DataFrame) -> DataFrame:
     c = with_canonical(values.select("type", "v"), "type", "v", "_out", "_why")
-    return c.select("type", "v", indicator_id(F.col("type"), F.col("_out")).alias("id"))
+    return with_indicator_id(c, "type", "_out").select("type", "v", "id")
 
 
 def run_indicator_ids(spark: SparkSession, root: str) -> DataFrame:

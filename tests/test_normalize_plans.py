@@ -28,3 +28,7 @@ def test_filtered_records_are_converted_once(records):
 def test_each_field_is_looked_up_once(records):
     few = records.select("raw", "parser", "type_field", "value_field", "indicator_type", "confidence_field", "tags_field")
     assert plan_of(mapped_fields(few)).count("element_at(") == 4
+
+
+def test_each_id_takes_one_digest(records):
+    assert plan_of(normalize_records(records).select("id")).count("sha1(") == 1
