@@ -32,3 +32,14 @@ def test_each_field_is_looked_up_once(records):
 
 def test_each_id_takes_one_digest(records):
     assert plan_of(normalize_records(records).select("id")).count("sha1(") == 1
+
+
+def test_plain_values_are_searched_once_for_defanging(spark):
+    values = ["a[.]b", "a(.)b", "a{DOT}b", "a[AT]b", "http[://]b", "HXXPS://b", "hxxp://b", "h[ttp]s://b", "h[TTP]://b", "a.b"]
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    one_by_one = F.col("v")
+    for pattern, plain in ENRICH_REFANG_RULES:
+        one_by_one = F.regexp_replace(one_by_one, pattern, plain)
+    out = df.select("v", refang_enrich("v").alias("out"), one_by_one.alias("expected"))
+    assert all(r.out == r.expected for r in out.collect())
+    assert "RLIKE" in plan_of(out)
