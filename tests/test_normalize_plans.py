@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ioclake.functions.text import ENRICH_REFANG_RULES, refang_enrich
+from ioclake.operators.network import is_private_ip
 from ioclake.operators.normalize import mapped_fields, normalize_records
 from ioclake.plans.ingest import parse_records
 from ioclake.sources.parsers import decoded_payloads
@@ -43,3 +44,12 @@ def test_plain_values_are_searched_once_for_defanging(spark):
     out = df.select("v", refang_enrich("v").alias("out"), one_by_one.alias("expected"))
     assert all(r.out == r.expected for r in out.collect())
     assert "RLIKE" in plan_of(out)
+
+
+def test_private_addresses_are_told_from_their_text(spark):
+    inside = ["10.0.0.0", "10.255.255.255", "127.0.0.1", "169.254.9.9", "172.16.0.0", "172.31.255.255", "192.168.0.1"]
+    outside = ["9.255.255.255", "11.0.0.0", "100.10.0.1", "169.25.4.1", "172.15.0.1", "172.32.0.1", "192.169.0.1", "10.0.0.256", "10.0.0"]
+    df = spark.createDataFrame([("ipv4", v, True) for v in inside] + [("ipv4", v, False) for v in outside] + [("ipv6", "fe80::1", True), ("ipv6", "2001:db8::1", False), ("url", "10.0.0.1", False), ("ipv4", None, False)], "type string, value string, private boolean")
+    private = df.select("*", is_private_ip(F.col("type"), F.col("value")).alias("found"))
+    assert private.where("private != found").count() == 0
+    assert "bin(" not in plan_of(private)
