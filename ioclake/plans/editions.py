@@ -66,9 +66,11 @@ def run_feed_changes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_feed_yield(spark: SparkSession, root: str) -> DataFrame:
-    normalized = stage_cut(normalize_records(all_records(spark, root)))
+    # The records themselves and their further columns end here: the shares need none of them.
+    normalized = normalize_records(all_records(spark, root)).select(*WRITE_ORDER, "type", "value", "id", "tags", "enrichers", "reason")
+    normalized = stage_cut(normalized)
     allowlist, networks = read(spark, root, "allowlist_entries"), read(spark, root, "ip_networks")
-    enriched = stage_cut(enrich_chain(normalized.where("reason is null"), allowlist, networks))
+    enriched = stage_cut(enrich_chain(normalized.where("reason is null"), allowlist, networks).select(*WRITE_ORDER, "id", "drop_reason"))
     return feed_yield(normalized, enriched, read(spark, root, "indicators"), WRITE_ORDER)
 
 

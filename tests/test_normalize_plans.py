@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ioclake.functions.text import ENRICH_REFANG_RULES, refang_enrich
 from ioclake.operators.network import is_private_ip
 from ioclake.operators.normalize import mapped_fields, normalize_records
+from ioclake.plans import editions
 from ioclake.plans.ingest import parse_records
 from ioclake.sources.parsers import decoded_payloads
 from ioclake.tables import stage_cut
@@ -53,3 +54,13 @@ def test_private_addresses_are_told_from_their_text(spark):
     private = df.select("*", is_private_ip(F.col("type"), F.col("value")).alias("found"))
     assert private.where("private != found").count() == 0
     assert "bin(" not in plan_of(private)
+
+
+def test_the_yield_of_feeds_does_not_store_their_records_again(spark, records, monkeypatch):
+    tables = {"allowlist_entries": "list_kind string, value string", "ip_networks": "network string, country_code string, asn long", "indicators": "id string"}
+    stored = []
+    monkeypatch.setattr(editions, "all_records", lambda *_: records)
+    monkeypatch.setattr(editions, "read", lambda _, root, name: spark.createDataFrame([], tables[name]))
+    monkeypatch.setattr(editions, "stage_cut", lambda df: stored.append(df.columns) or df)
+    assert [(r.outcome, r.records, r.share) for r in editions.run_feed_yield(spark, "").collect()] == [("new", 1, 1.0)]
+    assert len(stored) == 2 and not any("raw" in columns for columns in stored)
