@@ -29,7 +29,7 @@ def url_sightings(payloads: DataFrame, sources: DataFrame) -> DataFrame:
     decoded = stage_cut(decoded, keep_partitioning=True)
     recs = parse_csv(decoded).select("payload_id", "record_seq", F.to_json("fields").alias("raw"))
     recs = stage_cut(recs.join(decoded.select(*PAYLOAD_META), "payload_id"))
-    return stage_cut(normalize_records(recs).where(F.col("reason").isNull()))
+    return stage_cut(normalize_records(recs).where(F.col("reason").isNull()).select(*DIGEST_ORDER, "type", "id", "value", "confidence", "tags"))
 
 
 def url_feed_digest(sightings: DataFrame, allowlist: DataFrame, limit: int = 100) -> DataFrame:

@@ -7,6 +7,7 @@ from ioclake.functions.text import ENRICH_REFANG_RULES, refang_enrich
 from ioclake.operators.network import is_private_ip
 from ioclake.operators.normalize import mapped_fields, normalize_records
 from ioclake.plans import editions
+from ioclake.plans.digest import url_sightings
 from ioclake.plans.ingest import parse_records
 from ioclake.sources.parsers import decoded_payloads
 from ioclake.tables import stage_cut
@@ -64,3 +65,9 @@ def test_the_yield_of_feeds_does_not_store_their_records_again(spark, records, m
     monkeypatch.setattr(editions, "stage_cut", lambda df: stored.append(df.columns) or df)
     assert [(r.outcome, r.records, r.share) for r in editions.run_feed_yield(spark, "").collect()] == [("new", 1, 1.0)]
     assert len(stored) == 2 and not any("raw" in columns for columns in stored)
+
+
+def test_the_url_digest_does_not_store_records_again(make_feed):
+    payloads, source = make_feed("csv", ["url\nhttps://a.test/1\n"], delimiter=",", has_header=True, comment_prefix="#", indicator_type="url", type_field=None, value_field="url", confidence_field=None)
+    sightings = url_sightings(payloads, source)
+    assert [r.value for r in sightings.collect()] == ["https://a.test/1"] and "raw" not in sightings.columns
